@@ -15,7 +15,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, app: str = "clickwise", shuffle_partitions: int | None = None) -> SparkSession:
+def local_session(
+    cores: int = 8,
+    app: str = "clickwise",
+    shuffle_partitions: int | None = None,
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
     """A local session tuned for small runs: AQE on, UI off, UTC session zone."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -29,6 +34,8 @@ def local_session(cores: int = 8, app: str = "clickwise", shuffle_partitions: in
         .config("spark.driver.memory", "8g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -50,7 +57,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="clickwise-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
