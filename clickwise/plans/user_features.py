@@ -219,3 +219,26 @@ def sort_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
     numbered = number_clicks(ctx.valid)
     return numbered.select(USER, "seq", "epoch", "n_user", "category", "tch_typ").orderBy(USER, "seq")
+
+
+# DuckDB SQL stating what user_event_counts returns, over views named after the
+# six inputs.  A click is valid when its path has three or more dash-separated
+# levels with a first level of decimal digits (any script), and its time is exact wall-clock text.
+USER_EVENT_COUNTS_SQL = """
+WITH clicks AS (
+    SELECT usrid, evt_lbl, occ_tim FROM log_train
+    UNION ALL
+    SELECT usrid, evt_lbl, occ_tim FROM log_test
+), valid AS (
+    SELECT usrid FROM clicks
+    WHERE len(string_split(evt_lbl, '-')) >= 3
+      AND regexp_full_match(split_part(evt_lbl, '-', 1), '\\s*\\p{Nd}+\\s*')
+      AND regexp_full_match(occ_tim, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+      AND try_strptime(occ_tim, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+), users AS (
+    SELECT usrid FROM profile_train UNION SELECT usrid FROM profile_test
+)
+SELECT u.usrid, count(v.usrid)::BIGINT AS n_events
+FROM users u LEFT JOIN valid v ON u.usrid = v.usrid
+GROUP BY u.usrid
+"""
