@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickwise.operators.clicks import parse_log, valid_clicks
+from clickwise.operators.clicks import PARSED_COLUMNS, parse_log, valid_clicks, week_of
 from clickwise.session import is_local_path, new_run_id, work_path
 from clickwise.sources.tables import SRC_FILE, SRC_ROW, USER
 
@@ -38,10 +38,16 @@ def log_stream(spark: SparkSession, data_dir: str, table: str = "log_train", fil
     return reader.parquet(path)
 
 
+def all_parsed_stream(raw: DataFrame, source: str = "train") -> DataFrame:
+    """Every parsed row of a raw log stream, valid or not (no row identity is needed here)."""
+    raw = (raw.withColumn("source", F.lit(source))
+           .withColumn(SRC_FILE, F.lit(0).cast("bigint")).withColumn(SRC_ROW, F.lit(None).cast("bigint")))
+    return parse_log(raw)
+
+
 def parsed_stream(raw: DataFrame) -> DataFrame:
-    """Valid parsed clicks of a raw log stream (the row identity is not needed here)."""
-    raw = raw.withColumn(SRC_FILE, F.lit(0).cast("bigint")).withColumn(SRC_ROW, F.lit(None).cast("bigint"))
-    return valid_clicks(parse_log(raw))
+    """Valid parsed clicks of a raw log stream."""
+    return valid_clicks(all_parsed_stream(raw))
 
 
 def activity_updates(clicks: DataFrame) -> DataFrame:
@@ -62,6 +68,14 @@ def channel_updates(clicks: DataFrame, channels=CHANNELS) -> DataFrame:
     ])
 
 
+def week_updates(clicks: DataFrame, weeks=(1, 2, 3, 4)) -> DataFrame:
+    """Per user with a click inside the four weeks: clicks in each week, 0 when none."""
+    inside = clicks.withColumn("week", week_of("day")).filter(F.col("week").isNotNull())
+    return inside.groupBy(USER).agg(*[
+        F.sum(F.when(F.col("week") == w, 1).otherwise(0)).cast("bigint").alias(f"p{w}_count") for w in weeks
+    ])
+
+
 def user_day_updates(clicks: DataFrame) -> DataFrame:
     """Per calendar date and user: valid clicks.  The daily report sums these."""
     return clicks.groupBy(F.to_date("event_time").alias("event_date"), USER).agg(
@@ -123,3 +137,79 @@ def stream_daily_counts(spark: SparkSession, data_dir: str, run_id: str | None =
     per_user = _run(spark, data_dir, "daily_counts", user_day_updates, ["event_date", USER], run_id)
     return per_user.groupBy("event_date").agg(
         F.sum("clicks").cast("bigint").alias("clicks"), F.count(F.lit(1)).alias("users"))
+
+
+def stream_week_counts(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Per user with a valid click inside the four weeks: clicks per week, from the streamed training log."""
+    out = _run(spark, data_dir, "week_counts", week_updates, [USER], run_id)
+    return out.select(USER, *[f"p{w}_count" for w in (1, 2, 3, 4)])
+
+
+STREAM_PARSED_COLUMNS = tuple(c for c in PARSED_COLUMNS if c != "source")
+
+
+def stream_parse_click_log(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Parse the streamed training log; valid rows go to a clean sink and invalid
+    rows, with their reason, to a quarantine sink.
+
+    Each micro-batch is written under ``batch=<id>`` in both sinks, replacing
+    what a replay of that batch wrote before, and the checkpoint records which
+    input files were consumed; a restart therefore neither loses nor repeats
+    rows.  The result is both sinks read back together.
+    """
+    run_id = run_id or new_run_id()
+    clean = work_path(spark, "streams", "parse", run_id, "clean")
+    quarantine = work_path(spark, "streams", "parse", run_id, "quarantine")
+    checkpoint = work_path(spark, "streams", "parse", run_id, "checkpoint")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.select(*STREAM_PARSED_COLUMNS).persist()
+        batch.filter(F.col("is_valid")).write.mode("overwrite").parquet(f"{clean}/batch={batch_id}")
+        batch.filter(~F.col("is_valid")).write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        batch.unpersist()
+
+    query = (
+        all_parsed_stream(log_stream(spark, data_dir)).writeStream
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write_batch)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    both = spark.read.parquet(clean).unionByName(spark.read.parquet(quarantine))
+    return both.select(*STREAM_PARSED_COLUMNS)
+
+
+def stream_hourly_clicks_watermarked(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                                     delay: str = "1 day") -> DataFrame:
+    """Clicks per wall-clock hour and channel from the streamed training log.
+
+    An hour is written once the watermark (latest click time seen minus
+    ``delay``) passes its end; rows arriving for an hour already behind the
+    watermark are dropped, as a watermarked aggregate does.  Hours still open
+    when the stream stops are not in the result.
+    """
+    run_id = run_id or new_run_id()
+    table = work_path(spark, "streams", "hourly", run_id, "table")
+    checkpoint = work_path(spark, "streams", "hourly", run_id, "checkpoint")
+    clicks = parsed_stream(log_stream(spark, data_dir)).withColumn("ts", F.col("event_time").cast("timestamp"))
+    hourly = (
+        clicks.withWatermark("ts", delay)
+        .groupBy(F.window("ts", "1 hour").alias("w"), "tch_typ")
+        .agg(F.count(F.lit(1)).alias("clicks"))
+        .select(F.col("w.start").cast("timestamp_ntz").alias("hour_start"), "tch_typ", "clicks")
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    query = (
+        hourly.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write_batch)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    schema = "hour_start TIMESTAMP_NTZ, tch_typ INT, clicks BIGINT, batch INT"
+    return spark.read.schema(schema).parquet(table).drop("batch")

@@ -47,3 +47,34 @@ def test_restart_does_not_double_count(spark):
     first = _rows(log_streams.stream_user_activity(spark, folder, run_id="restart-test"), "usrid")
     again = _rows(log_streams.stream_user_activity(spark, folder, run_id="restart-test"), "usrid")
     assert first == again
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_stream_week_counts_equals_batch(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    got = log_streams.stream_week_counts(spark, folder)
+    want = log_streams.week_updates(_batch_clicks(spark, folder))
+    assert _rows(got, "usrid") == _rows(want.select(*got.columns), "usrid")
+
+
+def test_stream_parse_keeps_every_row_once(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    cols = list(log_streams.STREAM_PARSED_COLUMNS)
+    got = log_streams.stream_parse_click_log(spark, folder, run_id="parse-restart").select(*cols)
+    again = log_streams.stream_parse_click_log(spark, folder, run_id="parse-restart").select(*cols)
+    want = parse_log(spark.read.parquet(f"{folder}/log_train.parquet")).select(*cols)
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(got.collect(), key=key) == sorted(want.collect(), key=key)
+    assert got.count() == again.count()
+
+
+def test_watermarked_hours_never_exceed_batch_counts(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    got = log_streams.stream_hourly_clicks_watermarked(spark, folder)
+    hours = _batch_clicks(spark, folder).groupBy(
+        F.date_trunc("hour", F.col("event_time")).alias("hour_start"), "tch_typ").agg(F.count(F.lit(1)).alias("n"))
+    hours = hours.withColumnRenamed("hour_start", "h").withColumnRenamed("tch_typ", "c")
+    same = (got["hour_start"] == hours["h"]) & got["tch_typ"].eqNullSafe(hours["c"])
+    joined = got.join(hours, same, "left")
+    assert joined.filter(F.col("n").isNull() | (F.col("clicks") > F.col("n"))).count() == 0
+    assert got.count() > 0
