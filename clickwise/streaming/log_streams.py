@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.operators.clicks import PARSED_COLUMNS, parse_log, valid_clicks, week_of
+from clickwise.operators.ordering import gap_stats_from_runs
 from clickwise.session import is_local_path, new_run_id, work_path
 from clickwise.sources.tables import SRC_FILE, SRC_ROW, USER
 
@@ -213,3 +214,21 @@ def stream_hourly_clicks_watermarked(spark: SparkSession, data_dir: str, run_id:
     query.awaitTermination()
     schema = "hour_start TIMESTAMP_NTZ, tch_typ INT, clicks BIGINT, batch INT"
     return spark.read.schema(schema).parquet(table).drop("batch")
+
+
+def second_updates(clicks: DataFrame) -> DataFrame:
+    """Per user and click second: valid clicks.  Gap statistics are read from these runs."""
+    return clicks.groupBy(USER, "epoch").agg(F.count(F.lit(1)).alias("clicks"))
+
+
+def stream_gap_stats(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Per user with a valid click: mean, sample deviation, min and max gap between
+    consecutive clicks, from the streamed training log.
+
+    The stream keeps click counts per (user, second), so a late click that falls
+    between two earlier ones lands in its own run; the gaps are taken in epoch
+    order when the result is read, exactly as the batch statistics do.
+    """
+    runs = _run(spark, data_dir, "gap_runs", second_updates, [USER, "epoch"], run_id)
+    ordered = runs.withColumn("next_epoch", F.lead("epoch").over(Window.partitionBy(USER).orderBy("epoch")))
+    return gap_stats_from_runs(ordered)

@@ -78,3 +78,19 @@ def test_watermarked_hours_never_exceed_batch_counts(spark):
     joined = got.join(hours, same, "left")
     assert joined.filter(F.col("n").isNull() | (F.col("clicks") > F.col("n"))).count() == 0
     assert got.count() > 0
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_stream_gap_stats_equals_batch(spark, name):
+    from clickwise.operators.ordering import epoch_runs, gap_stats_from_runs
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    got = log_streams.stream_gap_stats(spark, folder)
+    want = gap_stats_from_runs(epoch_runs(_batch_clicks(spark, folder)))
+    g = {r["usrid"]: r for r in got.collect()}
+    w = {r["usrid"]: r for r in want.collect()}
+    assert set(g) == set(w)
+    for user, row in w.items():
+        for col in ("gap_mean", "gap_std", "gap_min", "gap_max"):
+            a, b = g[user][col], row[col]
+            assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b)), (user, col)
