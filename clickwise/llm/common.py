@@ -16,6 +16,9 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 # Shuffle files go as soon as the table that needed them is written, so that a
 # job of several steps holds the files of one step at a time.
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Rows and bytes that a Python worker gets at once; texts can be long.
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,14 +26,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Hold one session setting for the length of a block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Hold session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -40,7 +45,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_path(spark, "llm", f"{name}-{new_run_id()}")
-    with setting(spark, CLEAN_SHUFFLES, "true"):
+    with settings(spark, {CLEAN_SHUFFLES: "true", BATCH_ROWS: "2000", BATCH_BYTES: str(32 << 20)}):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
