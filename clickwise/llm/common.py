@@ -46,7 +46,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = work_path(spark, "llm", f"{name}-{new_run_id()}")
     with settings(spark, {CLEAN_SHUFFLES: "true", BATCH_ROWS: "2000", BATCH_BYTES: str(32 << 20)}):
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

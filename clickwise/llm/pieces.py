@@ -20,6 +20,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -119,7 +120,7 @@ class PieceMatcher:
 class Encoder:
     """Encodes and decodes texts; remembers the tokens of up to ``LIMIT`` words."""
 
-    LIMIT = 400_000
+    LIMIT = 1_000_000
     # No piece spans what this separates.
     WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
@@ -185,8 +186,8 @@ class Encoder:
             place = np.cumsum(live) - 1
             start, end, word, score = start[live], end[live], word[live], score[live]
             hit = place[hit]
-            changed = np.unique(np.concatenate([hit, np.maximum(hit - 1, 0)]))
-            score[changed] = merged_score(changed)
+            for changed in (hit, np.maximum(hit - 1, 0)):
+                score[changed] = merged_score(changed)
         first, last, word = (np.concatenate(x) for x in zip(*done)) if done else (np.empty(0, np.int64),) * 3
         order = np.argsort(first)
         first, last, word = first[order], last[order], word[order]
@@ -207,7 +208,7 @@ class Encoder:
         if fresh:
             self._learn(fresh)
         sizes = np.array([len(w) for w in words], np.int64)
-        index = np.fromiter((i for w in words for i in map(self.known.__getitem__, w)), np.int64, sizes.sum())
+        index = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
         ids, counts = _gather(self.tokens, self.ends[index], self.ends[index + 1] - self.ends[index])
         word_offsets = np.append(0, np.cumsum(counts))
         return ids, word_offsets[np.append(0, np.cumsum(sizes))]
