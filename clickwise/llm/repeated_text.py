@@ -38,11 +38,11 @@ PERIOD = 21
 # Every difference modulo 21 is one of two of these residues.
 COVER = (3, 6, 7, 12, 14)
 SAMPLE = WIDTH - PERIOD + 1
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 # Keys that one task sorts at once.
 PART_KEYS = 3_000_000
 # Buckets that are sorted one after another.
-ROUNDS = 3
+ROUNDS = 2
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -120,14 +120,20 @@ class Block:
         at = at[np.isin((at - first[at]) % PERIOD, COVER)]
         return at, self.hasher(self.data, SAMPLE)[at]
 
-    def suffixes(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and keys of the strings that hold a shared sample; ``shared``: one flag a sample."""
+    def open_starts(self, shared: np.ndarray) -> np.ndarray:
+        """One flag a byte: a string that starts there holds a shared sample; ``shared``: one flag a sample."""
         at, _ = self.samples()
         count = np.zeros(len(self.data) + 1, np.int32)
         count[at[shared] + 1] = 1
         count = np.cumsum(count, dtype=np.int32)
         start = self.starts(WIDTH)
-        start = start[count[start + PERIOD] > count[start]]
+        flags = np.zeros(len(self.data), bool)
+        flags[start[count[start + PERIOD] > count[start]]] = True
+        return flags
+
+    def suffixes(self, open_starts: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and keys of the strings that ``open_starts`` leaves."""
+        start = np.flatnonzero(np.unpackbits(np.frombuffer(open_starts, np.uint8), count=len(self.data)))
         return start, self.hasher(self.data, WIDTH)[start]
 
 
@@ -140,15 +146,20 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
-def _send(number: int, keys: np.ndarray, repeated: np.ndarray, parts: int, low: int, high: int) -> Iterator[dict]:
+def _edges(parts: int, low: int, high: int) -> np.ndarray:
+    """Smallest keys of the parts from ``low`` to ``high``, out of ``parts`` equal ranges."""
+    return np.array([min(part * 2**64 // parts, 2**64 - 1) for part in range(low, high + 1)], np.uint64)
+
+
+def _send(number: int, keys: np.ndarray, repeated: np.ndarray, parts: int, low: int, high: int) -> pa.RecordBatch:
     """One row for each part from ``low`` to ``high``: its keys, and which of them the block holds in several documents."""
-    edges = (np.arange(low, high + 1, dtype=np.float64) * (2.0**64 / parts)).tolist()
-    cuts = np.searchsorted(keys, np.array([min(int(e), 2**64 - 1) for e in edges], np.uint64))
-    if high == parts:
-        cuts[-1] = len(keys)
-    for part, a, b in zip(range(low, high), cuts[:-1], cuts[1:]):
-        if a < b:
-            yield {"part": part, "block": number, "keys": _pack(keys[a:b]), "repeated": np.packbits(repeated[a:b]).tobytes()}
+    cuts = np.searchsorted(keys, _edges(parts, low, high))
+    cuts[-1] = len(keys) if high == parts else cuts[-1]
+    rows = [(part, number, _pack(keys[a:b]), np.packbits(repeated[a:b]).tobytes())
+            for part, a, b in zip(range(low, high), cuts[:-1], cuts[1:]) if a < b]
+    columns = zip(*rows) if rows else [[]] * 4
+    types = {"part": pa.int32(), "block": pa.int64(), "keys": pa.binary(), "repeated": pa.binary()}
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types))
 
 
 _SENT = "part int, block long, keys binary, repeated binary"
@@ -215,67 +226,72 @@ def _with_replies(blocks: DataFrame, replies: DataFrame, name: str) -> DataFrame
     return blocks.join(grouped, "block", "left")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) for each row of ``docs`` (doc_id, text).
+def _sampled_keys(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``_in_block`` of the samples; 40 bits are enough to rule strings out, and travel lighter."""
+    at, keys = block.samples()
+    return _in_block(keys & np.uint64(0xFFFFFFFFFF000000), block.ranks[_doc_of(block, at)])
 
-    ``kept`` holds the remaining bytes, which may cut a character in two.
-    """
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    blocks = stored(ordered.mapInArrow(_to_blocks, _BLOCK), "blocks")
-    total = blocks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
-    parts = max(ROUNDS, ROUNDS * (total // (PART_KEYS * ROUNDS)))
 
-    def send_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_samples(parts: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for row in _rows(batches):
+            keys, _, _, several = _sampled_keys(Block(row, hasher))
+            yield _send(row["block"], keys, several, parts, 0, parts)
+
+    return run
+
+
+def _open_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks with one bit a byte for the strings that samples don't rule out."""
+    hasher = Hasher()
+    for batch in batches:
+        for i in range(batch.num_rows):
+            one = batch.slice(i, 1)
+            row = one.to_pylist()[0]
             block = Block(row, hasher)
-            at, keys = block.samples()
-            # 40 bits are enough to rule strings out, and travel lighter.
-            keys, _, _, several = _in_block(keys & np.uint64(0xFFFFFFFFFF000000), block.ranks[_doc_of(block, at)])
-            yield from _batches(_send(block.number, keys, several, parts, 0, parts), _SENT_TYPES)
+            flags = block.open_starts(_flags(row["shared"])[_sampled_keys(block)[1]])
+            bits = pa.array([np.packbits(flags).tobytes()], pa.binary())
+            names = ["block", "ids", "sizes", "data"]
+            yield pa.RecordBatch.from_arrays([one[c] for c in names] + [bits], names=[*names, "open"])
 
-    replies = blocks.mapInArrow(send_samples, _SENT).groupBy("part").applyInArrow(_compare(False), _REPLY)
-    blocks = stored(_with_replies(blocks, stored(replies, "samples"), "shared"), "sampled")
 
-    def send_suffixes(low: int, high: int):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hasher = Hasher()
-            for row in _rows(batches):
-                block = Block(row, hasher)
-                at, keys = block.suffixes(_shared_samples(block, row["shared"]))
-                keys, _, _, several = _in_block(keys, block.ranks[_doc_of(block, at)])
-                yield from _batches(_send(block.number, keys, several, parts, low, high), _SENT_TYPES)
+def _send_suffixes(parts: int, low: int, high: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = Hasher()
+        first, last = _edges(parts, low, high)[[0, -1]]
+        for row in _rows(batches):
+            _, keys = Block(row, hasher).suffixes(row["open"])
+            keys = np.unique(keys[(keys >= first) & ((keys < last) | (high == parts))])
+            yield _send(row["block"], keys, np.zeros(0, bool), parts, low, high)
+
+    return run
 
-        return run
 
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) for each row of ``docs`` (doc_id, text).
+
+    ``kept`` holds the remaining bytes, which may cut a character in two.
+    """
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    blocks = stored(ordered.mapInArrow(_to_blocks, _BLOCK), "blocks")
+    total = blocks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    parts = ROUNDS * max(1, total // (PART_KEYS * ROUNDS))
+    samples = stored(blocks.mapInArrow(_send_samples(parts), _SENT).groupBy("part").applyInArrow(_compare(False), _REPLY), "samples")
+    blocks = stored(_with_replies(blocks, samples, "shared").mapInArrow(_open_blocks, _BLOCK + ", open binary"), "open-blocks")
     found = None
     for turn in range(ROUNDS):
-        low, high = parts * turn // ROUNDS, parts * (turn + 1) // ROUNDS
-        sent = blocks.mapInArrow(send_suffixes(low, high), _SENT)
+        sent = blocks.mapInArrow(_send_suffixes(parts, parts * turn // ROUNDS, parts * (turn + 1) // ROUNDS), _SENT)
         bucket = stored(sent.groupBy("part").applyInArrow(_compare(True), _REPLY), "suffixes")
         found = bucket if found is None else found.unionByName(bucket)
     return stored(_with_replies(blocks, found, "earlier").mapInArrow(_results, _RESULT), "kept-text")
 
 
-_SENT_TYPES = {"part": pa.int32(), "block": pa.int64(), "keys": pa.binary(), "repeated": pa.binary()}
-
-
-def _batches(rows: Iterator[dict], types: dict[str, pa.DataType]) -> Iterator[pa.RecordBatch]:
-    rows = list(rows)
-    yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], t) for c, t in types.items()], names=list(types))
-
-
-def _shared_samples(block: Block, replies: list[dict] | None) -> np.ndarray:
-    at, keys = block.samples()
-    _, inverse, _, _ = _in_block(keys & np.uint64(0xFFFFFFFFFF000000), block.ranks[_doc_of(block, at)])
-    return _flags(replies)[inverse]
-
-
 def _results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = Hasher()
     for row in _rows(batches):
         block = Block(row, hasher)
-        at, keys = block.suffixes(_shared_samples(block, row["shared"]))
+        at, keys = block.suffixes(row["open"])
         _, inverse, earlier, _ = _in_block(keys, block.ranks[_doc_of(block, at)])
         at = at[earlier | _flags(row["earlier"])[inverse]]
         change = np.zeros(len(block.data) + 1, np.int32)
