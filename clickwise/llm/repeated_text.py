@@ -56,16 +56,15 @@ class Hasher:
     def __init__(self) -> None:
         self.powers = self.inverses = np.ones(0, np.uint64)
 
-    def __call__(self, data: np.ndarray, width: int) -> np.ndarray:
+    def __call__(self, data: np.ndarray, width: int, at: np.ndarray) -> np.ndarray:
+        """Hashes of the strings of ``width`` bytes that start at ``at``."""
         n = len(data)
-        if n < width:
-            return np.empty(0, np.uint64)
         if len(self.powers) < n:
             self.powers = np.cumprod(np.full(n, _BASE, np.uint64))
             self.inverses = np.cumprod(np.full(n, _INVERSE, np.uint64))
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum((data + np.uint64(1)) * self.powers[:n], out=sums[1:])
-        h = (sums[width:] - sums[:-width]) * self.inverses[: n - width + 1]
+        h = (sums[at + width] - sums[at]) * self.inverses[at]
         h ^= h >> np.uint64(32)
         h *= np.uint64(0xD6E8FEB86659FD93)
         return h ^ (h >> np.uint64(29))
@@ -105,36 +104,31 @@ class Block:
         # Equal neighbours in id share a rank, so that neither counts as earlier.
         self.ranks = np.cumsum([0] + [a != b for a, b in zip(self.ids[1:], self.ids)])
 
-    def starts(self, width: int) -> np.ndarray:
-        """Which positions start a string of ``width`` bytes within its document."""
-        ok = np.ones(max(0, len(self.data) - width + 1), bool)
-        for k in range(1, width):
-            cut = self.ends - k
-            ok[cut[(cut >= 0) & (cut < len(ok))]] = False
-        return np.flatnonzero(ok)
-
     def samples(self) -> tuple[np.ndarray, np.ndarray]:
         """Sampled positions and the keys of their blocks."""
-        at = self.starts(SAMPLE)
-        first = np.repeat(self.ends - self.sizes, self.sizes)
-        at = at[np.isin((at - first[at]) % PERIOD, COVER)]
-        return at, self.hasher(self.data, SAMPLE)[at]
-
-    def open_starts(self, shared: np.ndarray) -> np.ndarray:
-        """One flag a byte: a string that starts there holds a shared sample; ``shared``: one flag a sample."""
-        at, _ = self.samples()
+        cover = np.arange(0, self.sizes.max(initial=0) + PERIOD, PERIOD)[:, None] + np.array(COVER)
+        counts = np.searchsorted(cover.ravel(), np.maximum(0, self.sizes - SAMPLE + 1))
+        place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = np.repeat(self.ends - self.sizes, counts) + cover.ravel()[place]
+        return at, self.hasher(self.data, SAMPLE, at)
+
+    def open_starts(self, samples: np.ndarray) -> np.ndarray:
+        """One flag a byte: a string that starts there holds one of ``samples``."""
         count = np.zeros(len(self.data) + 1, np.int32)
-        count[at[shared] + 1] = 1
-        count = np.cumsum(count, dtype=np.int32)
-        start = self.starts(WIDTH)
+        count[samples + 1] = 1
+        np.cumsum(count, out=count)
         flags = np.zeros(len(self.data), bool)
-        flags[start[count[start + PERIOD] > count[start]]] = True
+        last = max(0, len(self.data) - WIDTH + 1)
+        flags[:last] = count[PERIOD : PERIOD + last] > count[:last]
+        # Strings may not run beyond their document.
+        for start, end in zip(np.maximum(self.ends - self.sizes, self.ends - WIDTH + 1).tolist(), self.ends.tolist()):
+            flags[start:end] = False
         return flags
 
     def suffixes(self, open_starts: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Positions and keys of the strings that ``open_starts`` leaves."""
         start = np.flatnonzero(np.unpackbits(np.frombuffer(open_starts, np.uint8), count=len(self.data)))
-        return start, self.hasher(self.data, WIDTH)[start]
+        return start, self.hasher(self.data, WIDTH, start)
 
 
 def _pack(keys: np.ndarray) -> bytes:
@@ -166,6 +160,20 @@ _SENT = "part int, block long, keys binary, repeated binary"
 _REPLY = "block long, part int, n int, flags binary"
 
 
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order of ``keys`` by value, where each value begins in it, and the number of the value at each place."""
+    spare = np.uint64(0xFFFFFF)
+    if len(keys) < 1 << 24 and not (keys & spare).any():
+        # Room for the place in the key itself: one plain sort, which is much faster.
+        both = np.sort(keys | np.arange(len(keys), dtype=np.uint64))
+        order, ordered = (both & spare).astype(np.int64), both & ~spare
+    else:
+        order = np.argsort(keys)
+        ordered = keys[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])[: len(keys)]
+    return order, np.flatnonzero(new), np.cumsum(new) - 1
+
+
 def _compare(earlier_only: bool):
     """Tell each block which of its keys an earlier block has, or else any other document."""
 
@@ -173,13 +181,12 @@ def _compare(earlier_only: bool):
         rows = sorted(table.to_pylist(), key=lambda r: r["block"])
         keys = [_unpack(r["keys"]) for r in rows]
         sizes = [len(k) for k in keys]
-        joined = np.concatenate(keys)
-        order = np.argsort(joined, kind="stable")
-        same = np.diff(joined[order]) == 0
-        flags = np.zeros(len(joined), bool)
-        flags[order[1:][same]] = True
-        if not earlier_only:
-            flags[order[:-1][same]] = True
+        order, first, group = _grouped(np.concatenate(keys))
+        flags = np.zeros(len(order), bool)
+        if earlier_only:
+            flags[order] = order > np.minimum.reduceat(order, first)[group]
+        else:
+            flags[order] = (np.diff(np.append(first, len(order))) > 1)[group]
             flags |= np.concatenate([np.unpackbits(np.frombuffer(r["repeated"], np.uint8), count=n) for r, n in zip(rows, sizes)]).astype(bool)
         cuts = np.cumsum(sizes)
         packed = [np.packbits(flags[b - n : b]).tobytes() for b, n in zip(cuts, sizes)]
@@ -191,17 +198,15 @@ def _compare(earlier_only: bool):
 
 def _in_block(keys: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys, the distinct key of each, whether an earlier document has each, whether several documents have a distinct key."""
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    new = np.append(True, ordered[1:] != ordered[:-1])[: len(keys)]
-    group = np.cumsum(new) - 1
-    first = np.flatnonzero(new)
+    if not len(keys):
+        return keys, np.empty(0, np.int64), np.empty(0, bool), np.empty(0, bool)
+    order, first, group = _grouped(keys)
     rank = ranks[order]
+    low = np.minimum.reduceat(rank, first)
     inverse, earlier = np.empty(len(keys), np.int64), np.empty(len(keys), bool)
     inverse[order] = group
-    earlier[order] = rank > rank[first][group] if len(keys) else False
-    last = np.append(first[1:], len(keys)) - 1 if len(keys) else first
-    return ordered[new], inverse, earlier, rank[first] < rank[last]
+    earlier[order] = rank > low[group]
+    return keys[order[first]], inverse, earlier, low < np.maximum.reduceat(rank, first)
 
 
 def _flags(replies: list[dict] | None) -> np.ndarray:
@@ -226,17 +231,17 @@ def _with_replies(blocks: DataFrame, replies: DataFrame, name: str) -> DataFrame
     return blocks.join(grouped, "block", "left")
 
 
-def _sampled_keys(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """``_in_block`` of the samples; 40 bits are enough to rule strings out, and travel lighter."""
+def _sampled_keys(block: Block) -> tuple[np.ndarray, tuple]:
+    """Sampled positions, and ``_in_block`` of their keys; 40 bits are enough to rule strings out, and travel lighter."""
     at, keys = block.samples()
-    return _in_block(keys & np.uint64(0xFFFFFFFFFF000000), block.ranks[_doc_of(block, at)])
+    return at, _in_block(keys & np.uint64(0xFFFFFFFFFF000000), block.ranks[_doc_of(block, at)])
 
 
 def _send_samples(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for row in _rows(batches):
-            keys, _, _, several = _sampled_keys(Block(row, hasher))
+            _, (keys, _, _, several) = _sampled_keys(Block(row, hasher))
             yield _send(row["block"], keys, several, parts, 0, parts)
 
     return run
@@ -250,7 +255,8 @@ def _open_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             one = batch.slice(i, 1)
             row = one.to_pylist()[0]
             block = Block(row, hasher)
-            flags = block.open_starts(_flags(row["shared"])[_sampled_keys(block)[1]])
+            at, (_, key, _, _) = _sampled_keys(block)
+            flags = block.open_starts(at[_flags(row["shared"])[key]])
             bits = pa.array([np.packbits(flags).tobytes()], pa.binary())
             names = ["block", "ids", "sizes", "data"]
             yield pa.RecordBatch.from_arrays([one[c] for c in names] + [bits], names=[*names, "open"])
