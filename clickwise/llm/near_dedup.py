@@ -131,15 +131,15 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["node"], batch["hub"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _hub_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """(node, hub) of each bucket of ``members`` (band, node, component) that holds several components."""
-    # The first hub is the smallest node, the same in most buckets; later ones are picked by a hash.
-    rank = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
+def _mixed_buckets(members: DataFrame, turn: int) -> DataFrame:
+    """Members (band, node, component) of the buckets that hold several components, each with its bucket's hub."""
+    # The first hub is the smallest node, the same in most buckets; later, each bucket picks another by a hash.
+    rank = F.col("node") if turn == 0 else F.xxhash64("node", "band", F.lit(turn))
     hubs = members.groupBy("band").agg(
         F.min_by(F.struct("node", "component"), rank).alias("hub"),
         F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     hubs = hubs.select("band", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"))
-    return members.join(hubs, "band").filter("component != hub_component").select("node", "hub").distinct()
+    return members.join(hubs, "band")
 
 
 def _placed(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -164,12 +164,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = stored(nodes.select(F.explode("bands").alias("band"), "node"), "members")
     shared = members.groupBy("band").count().filter("count > 1").select("band")
     members = stored(members.join(shared, "band"), "members")
+    sets = _full_sets(docs, members.select("node").distinct())
     links = _repeated_ids(sketches, nodes)
     components, found, turn = connected_components(links), True, 0
     while found:
-        placed = _placed(members, components)
-        pairs = stored(_hub_pairs(placed, turn), "pairs")
-        fresh = stored(_confirm(docs, pairs), "links")
+        # Buckets of one component are settled and leave.
+        members = stored(_mixed_buckets(_placed(members.select("band", "node"), components), turn), "members")
+        pairs = stored(members.filter("component != hub_component").select("node", "hub").distinct(), "pairs")
+        fresh = stored(_confirm(sets, pairs), "links")
         found = bool(fresh.limit(1).count())
         links = links.unionByName(fresh)
         if found:
@@ -181,13 +183,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
-def _confirm(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def _full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, elements) of the documents ``nodes``, which are too many to broadcast in a large table."""
+    texts = docs.withColumnRenamed("doc_id", "node").join(nodes.hint("merge"), "node")
+    return stored(texts.mapInArrow(_sets, "node long, elements binary"), "sets")
+
+
+def _confirm(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (node, hub) whose full sets are similar enough, as edges (a, b)."""
-    wanted = pairs.select("node").union(pairs.select("hub")).distinct()
-    texts = docs.withColumnRenamed("doc_id", "node").join(wanted, "node")
-    sets = stored(texts.mapInArrow(_sets, "node long, elements binary"), "sets")
     hubs = sets.select(F.col("node").alias("hub"), F.col("elements").alias("hub_elements"))
-    joined = pairs.join(sets, "node").join(hubs, "hub")
+    joined = pairs.hint("merge").join(sets, "node").hint("merge").join(hubs, "hub")
     return joined.select("node", "hub", "elements", "hub_elements").mapInArrow(_confirmed, "a long, b long")
 
 
