@@ -48,9 +48,10 @@ def fit_domains(docs: DataFrame, domains: DataFrame, train_docs: int = TRAIN_DOC
     """A multinomial regression over words, from about ``train_docs`` documents at most; None without labels."""
     share = train_docs / max(train_docs, domains.count())
     chosen = domains.filter(F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1_000_000)) < int(share * 1_000_000))
-    train = docs.select("doc_id", words_of(F.coalesce("text", F.lit(""))).alias("words")).join(F.broadcast(chosen), "doc_id")
+    train = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     place = F.array_position(F.lit(list(DOMAINS)), F.col("domain")) - 1
-    train = stored(train.select("words", place.cast("double").alias("label")), "domain-training")
+    train = stored(train.select("text", place.cast("double").alias("label")), "domain-training")
+    train = train.select(words_of(F.coalesce("text", F.lit(""))).alias("words"), "label")
     # Each domain counts once more, so that one without labels keeps a column.
     train = train.unionByName(docs.sparkSession.createDataFrame([([], float(k)) for k in range(len(DOMAINS))], train.schema))
     stages = [CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY, minDF=2, binary=True),

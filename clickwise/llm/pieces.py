@@ -32,6 +32,7 @@ from clickwise.llm.common import read_table
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 LONGEST = 48
+SHORT = 8
 NONE = -np.inf
 
 
@@ -62,11 +63,11 @@ def read_vocabulary(path: str) -> Vocabulary:
                       np.array(plain, np.int32), byte_ids, token_bytes)
 
 
-def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The ``LONGEST`` bytes from each start, cut at its end, as rows of big-endian 64-bit words."""
+def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int = LONGEST) -> np.ndarray:
+    """The ``width`` bytes from each start, cut at its end, as rows of big-endian 64-bit words."""
     padded = np.append(data, np.zeros(LONGEST, np.uint8))
     words = []
-    for offset in range(0, LONGEST, 8):
+    for offset in range(0, width, 8):
         word = np.zeros(len(starts), np.uint64)
         for k in range(offset, offset + 8):
             word = (word << np.uint64(8)) | np.where(starts + k < ends, padded[starts + k], 0).astype(np.uint64)
@@ -103,18 +104,25 @@ class PieceMatcher:
 
     def edges(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Occurrences as (start * 64 + length, piece), sorted; suffixes run from ``starts`` to ``ends``."""
-        suffixes = _windows(data, starts, ends)
+        # Most suffixes are short and need few bytes to sort.
+        short = ends - starts <= SHORT
+        found = [self._matches(data, starts[part], ends[part], width) for part, width in ((short, SHORT), (~short, LONGEST)) if part.any()]
+        # One number for each edge, so that a plain sort does.
+        packed = np.sort(np.concatenate(found)) if found else np.empty(0, np.int64)
+        return packed >> 20, packed & 0xFFFFF
+
+    def _matches(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+        suffixes = _windows(data, starts, ends, width)
         order = np.lexsort(suffixes[::-1])
         suffixes = suffixes[:, order]
         low, high = self._bound(suffixes, False), self._bound(suffixes, True)
         counts = high - low
         piece = np.repeat(np.arange(len(counts)), counts)
-        place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(low, counts)
-        keys = starts[order[place]] * 64 + self.lengths[piece]
-        # A piece of zero bytes at a word's end would match the padding.
-        inside = starts[order[place]] + self.lengths[piece] <= ends[order[place]]
-        by_position = np.argsort(keys[inside])
-        return keys[inside][by_position], piece[inside][by_position]
+        place, _ = _gather(order, low, counts)
+        # Longer pieces, and those of zero bytes, would match what lies beyond a suffix's end.
+        inside = starts[place] + self.lengths[piece] <= ends[place]
+        place, piece = place[inside], piece[inside]
+        return (starts[place] * 64 + self.lengths[piece]) << 20 | piece
 
 
 class Encoder:
