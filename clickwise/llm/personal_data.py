@@ -143,7 +143,7 @@ def build_graph(texts: list[str], bases: list[list[Span]]) -> Graph:
             if key in last:
                 skip.append((last[key], node))
             last[key] = previous = node
-    return Graph(spans, np.array(rows, float).reshape(len(rows), -1), np.array(labels, int),
+    return Graph(spans, np.array(rows, float).reshape(-1, len(features("0"))), np.array(labels, int),
                  np.array(chain, int).reshape(-1, 2), np.array(skip, int).reshape(-1, 2))
 
 

@@ -4,7 +4,7 @@ Assignments, access keys and long hexadecimal strings are found by their shape.
 in a credential's place (after "password:", "login =" and the like) counts as a
 secret when guessing it is costly.  Its cost is the cheapest way to build it from common words,
 dates, repeated characters, keyboard walks and random characters, found by
-dynamic programming over its positions.  So "password: changeme2019" is left alone and
+dynamic programming over its positions.  So "password: admin2019" is left alone and
 "pwd: vR7!kq2Z" is not.
 
 Defined results: a null text counts as empty; an empty text has no spans; spans of different
