@@ -30,7 +30,7 @@ def _decimal_digits() -> tuple[str, str]:
 UNICODE_DIGITS, UNICODE_DIGIT_VALUES = _decimal_digits()
 
 PATH_SEPARATOR = "-"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _TRIM = r"(?U)^\s+|\s+$"
 _FIXED_OFFSET = re.compile(r"^(?:UTC|GMT)?([+-])(\d{1,2}):?(\d{2})?$")
 

@@ -86,11 +86,9 @@ def valid_clicks(parsed: DataFrame) -> DataFrame:
 def week_of(day: Column | str, weeks=WEEKS) -> Column:
     """Week number of a day of month, or NULL outside every week (days 1-3)."""
     d = F.col(day) if isinstance(day, str) else day
-    expr = None
-    for week, after, before in weeks:
-        cond = (d > after) & (d < before)
-        expr = F.when(cond, F.lit(week)) if expr is None else expr.when(cond, F.lit(week))
-    return expr
+    # A lookup names the day once; comparisons would copy its whole expression into each.
+    by_day = [next((week for week, after, before in weeks if after < n < before), None) for n in range(32)]
+    return F.get(F.array(*[F.lit(week).cast("int") for week in by_day]), d)
 
 
 def week_window_events(parsed: DataFrame, weeks=WEEKS) -> DataFrame:

@@ -85,8 +85,8 @@ def grid_auc(df: DataFrame, label: str, score: str, steps: int = 1000) -> DataFr
     everything = Window.partitionBy()
     g = grid.select(
         "k",
-        (F.sum("p").over(at_or_above) / F.sum("p").over(everything)).alias("tpr"),
-        (F.sum("n").over(at_or_above) / F.sum("n").over(everything)).alias("fpr"),
+        F.try_divide(F.sum("p").over(at_or_above), F.sum("p").over(everything)).alias("tpr"),
+        F.try_divide(F.sum("n").over(at_or_above), F.sum("n").over(everything)).alias("fpr"),
     ).filter(F.col("k") >= 0)
     prev = F.lag("fpr", 1, 1.0).over(Window.orderBy("k"))
     return g.withColumn("_area", F.col("tpr") * (prev - F.col("fpr"))).agg(F.sum("_area").alias("grid_auc"))

@@ -133,7 +133,10 @@ def range_buckets(df: DataFrame, order_col: str, buckets: int, out: str = "_buck
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10_000).alias("q")).first()["q"] \
         if buckets > 1 else []
-    splits = [float("-inf")] + sorted({float(b) for b in (bounds or []) if b is not None}) + [float("inf")]
+    inner = sorted({float(b) for b in (bounds or []) if b is not None})
+    if not inner:
+        return df.withColumn(out, F.lit(0))
+    splits = [float("-inf"), *inner, float("inf")]
     tmp = "_order_as_double"
     staged = df.withColumn(tmp, F.col(order_col).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep").transform(staged)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickwise.operators.clicks import DEFAULT_ZONE, parse_logs, valid_clicks
 from clickwise.operators.users import profile_users, user_labels
 from clickwise.session import work_path
-from clickwise.sources.tables import USER, load_inputs, spread
+from clickwise.sources.tables import USER, inputs_version, load_inputs, spread
 
 
 class JobContext:
@@ -46,8 +46,13 @@ class JobContext:
     def labels(self) -> DataFrame:
         return user_labels(self.inputs.flag_train, self.inputs.submit_sample)
 
+    @cached_property
+    def version(self) -> str:
+        return inputs_version(self.spark, self.data_dir)
+
     def run_key(self, job: str) -> str:
-        digest = hashlib.sha1(f"{self.data_dir}|{self.zone}".encode()).hexdigest()[:12]
+        """Names stored tables and models by their inputs, so that changed inputs never meet old results."""
+        digest = hashlib.sha1(f"{self.data_dir}|{self.zone}|{self.version}".encode()).hexdigest()[:12]
         return f"{job}-{digest}"
 
     def table_path(self, job: str, name: str) -> str:

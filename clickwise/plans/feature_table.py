@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +94,7 @@ def build_features(spark: SparkSession, data_dir: str, export_path: str | None =
     if reuse:
         try:
             return spark.read.parquet(path)
-        except Exception:  # no complete table yet
+        except AnalysisException:  # no complete table yet
             log.info("no reusable feature table at %s", path)
     parsed = ctx.materialized_parsed(JOB)
     table = ctx.materialize(feature_frame(ctx, parsed), JOB, "feature_table")

@@ -129,13 +129,19 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Spread a scan of a single split over the cluster's cores.
 
-    Large inputs arrive as many files and row groups and are left alone; a
-    small input packed into one row group would otherwise be parsed by a
-    single task.
+    One split is at most ``spark.sql.files.maxPartitionBytes`` long, so the rows moved are few
+    at any cluster size; larger inputs are left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if df.rdd.getNumPartitions() == 1:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
+
+
+def inputs_version(spark: SparkSession, data_dir: str) -> str:
+    """A key of the input files' paths, sizes and times, which changes whenever an input does."""
+    paths = [table_path(data_dir, name)[0] for name in INPUT_TABLES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return str(files.select("path", "length", "modificationTime").agg(F.sum(one)).first()[0])
