@@ -139,7 +139,7 @@ def _mixed_buckets(members: DataFrame, turn: int) -> DataFrame:
         F.min_by(F.struct("node", "component"), rank).alias("hub"),
         F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     hubs = hubs.select("band", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"))
-    return members.join(hubs, "band")
+    return members.join(hubs.hint("merge"), "band")
 
 
 def _placed(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -161,8 +161,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = stored(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
     nodes = stored(sketches.filter("digest is not null and doc_id is not null").groupBy("digest")
                    .agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"), F.count("*").alias("n")), "nodes")
-    members = stored(nodes.select(F.explode("bands").alias("band"), "node"), "members")
-    shared = members.groupBy("band").count().filter("count > 1").select("band")
+    members = nodes.select(F.explode("bands").alias("band"), "node")
+    # Buckets grow with the documents, so neither side is ever broadcast.
+    shared = members.groupBy("band").count().filter("count > 1").select("band").hint("merge")
     members = stored(members.join(shared, "band"), "members")
     sets = _full_sets(docs, members.select("node").distinct())
     links = _repeated_ids(sketches, nodes)
