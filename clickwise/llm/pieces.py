@@ -128,7 +128,9 @@ class PieceMatcher:
 class Encoder:
     """Encodes and decodes texts; remembers the tokens of up to ``LIMIT`` words."""
 
-    LIMIT = 1_000_000
+    LIMIT = 400_000
+    # Words whose suffixes are sorted together; bounds a worker's memory.
+    AT_ONCE = 30_000
     # No piece spans what this separates.
     WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
@@ -139,18 +141,27 @@ class Encoder:
         self.token_ends = np.cumsum(lengths)
         self.token_lengths = lengths
         self.token_data = np.frombuffer(b"".join(vocabulary.token_bytes), np.uint8)
-        self._forget()
+        self.known: dict[str, int] = {}
+        self.tokens, self.ends, self.hits = np.empty(0, np.int32), np.zeros(1, np.int64), np.empty(0, np.int32)
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.tokens = np.empty(0, np.int32)
-        self.ends = np.zeros(1, np.int64)
+        """Keep the half of the words that were met most."""
+        keep = np.sort(np.argsort(-self.hits, kind="stable")[: self.LIMIT // 2])
+        words = list(self.known)
+        self.known = {words[k]: place for place, k in enumerate(keep.tolist())}
+        self.tokens, counts = _gather(self.tokens, self.ends[keep], self.ends[keep + 1] - self.ends[keep])
+        self.ends = np.append(0, np.cumsum(counts))
+        self.hits = np.zeros(len(keep), np.int32)
 
     def _learn(self, words: list[str]) -> None:
-        ids, counts = self._encode_words([w.encode() for w in words])
+        ids, ends = [self.tokens], [self.ends]
+        for start in range(0, len(words), self.AT_ONCE):
+            found, counts = self._encode_words([w.encode() for w in words[start : start + self.AT_ONCE]])
+            ids.append(found)
+            ends.append(ends[-1][-1] + np.cumsum(counts))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
-        self.tokens = np.concatenate([self.tokens, ids])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+        self.tokens, self.ends = np.concatenate(ids), np.concatenate(ends)
+        self.hits = np.append(self.hits, np.zeros(len(words), np.int32))
 
     def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all words in a row, and the number of each word's."""
@@ -217,6 +228,7 @@ class Encoder:
             self._learn(fresh)
         sizes = np.array([len(w) for w in words], np.int64)
         index = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int64, sizes.sum())
+        self.hits += np.bincount(index, minlength=len(self.hits)).astype(np.int32)
         ids, counts = _gather(self.tokens, self.ends[index], self.ends[index + 1] - self.ends[index])
         word_offsets = np.append(0, np.cumsum(counts))
         return ids, word_offsets[np.append(0, np.cumsum(sizes))]
@@ -255,7 +267,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, tokens array<int>, restored boolean")
 
 
-def _parts(batch: pa.RecordBatch, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def _parts(batch: pa.RecordBatch, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of about ``size`` bytes of text, one row at least."""
     lengths = np.array([len(t.as_buffer()) if t.is_valid else 0 for t in batch["text"]])
     group = np.cumsum(lengths) // size
