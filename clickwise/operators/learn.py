@@ -10,44 +10,55 @@ from __future__ import annotations
 
 import logging
 import math
-from dataclasses import dataclass, replace
-
-from pyspark import StorageLevel
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
+
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwise.operators.evaluation import exact_auc
+
 log = logging.getLogger(__name__)
 
 VEC = "vec"
 
 
+# Cached training rows per task: MLlib runs several short jobs per tree level, so small tasks cost more than they save.
+ROWS_PER_TASK = 20_000
+
+
 @dataclass(frozen=True)
 class BoostParams:
-    """Boosted-tree settings; ``max_rounds`` caps the rounds, ``patience`` stops early."""
+    """Boosted-tree settings.
+
+    Training stops after ``patience`` rounds without a gain on the validation rows;
+    ``max_rounds`` only ends a fit that keeps gaining for ever.
+    """
 
     max_depth: int = 4
-    step: float = 0.1
+    step: float = 0.3
     subsample: float = 0.9
     feature_subset: str = "0.8"
-    max_rounds: int = 40
+    max_rounds: int = 40_000
     patience: int = 50
     seed: int = 42
     max_bins: int = 32
 
 
-# Presets of the project's model functions, with round limits sized for MLlib.
-CV_CLASSIFIER = BoostParams(max_depth=4, step=0.1, subsample=0.9, feature_subset="0.8", max_rounds=40,
-                            patience=50, seed=42)
-HOLDOUT_CLASSIFIER = BoostParams(max_depth=10, step=0.01, subsample=0.85, feature_subset="0.7", max_rounds=40,
+CV_CLASSIFIER = BoostParams()
+HOLDOUT_CLASSIFIER = BoostParams(max_depth=10, step=0.01, subsample=0.85, feature_subset="0.7", max_rounds=2000,
                                  patience=100, seed=1440)
-HOLDOUT_REGRESSOR = BoostParams(max_depth=10, step=0.01, subsample=0.85, feature_subset="0.7", max_rounds=30,
-                                patience=50, seed=1440)
-CV_REGRESSOR = BoostParams(max_depth=5, step=0.01, subsample=0.8, feature_subset="0.9", max_rounds=20,
-                           patience=50, seed=42)
+HOLDOUT_REGRESSOR = BoostParams(max_depth=5, subsample=0.85, feature_subset="0.7", max_rounds=500, seed=1440)
+CV_REGRESSOR = BoostParams(max_depth=5, subsample=0.8, feature_subset="0.9", max_rounds=2000)
 
 
 def with_vectors(df: DataFrame, array_col: str = "features") -> DataFrame:
@@ -77,17 +88,30 @@ def _estimator(kind: str, params: BoostParams, label: str, rounds: int):
 
 
 def fit_boosted(train: DataFrame, valid: DataFrame, label: str, params: BoostParams,
-                kind: str = "classifier"):
-    """Fit up to ``max_rounds`` rounds, read the validation loss of every round
-    in one distributed pass, and keep the best round's model (refit with that
-    many rounds when it is not the last).  Returns (model, best_round, losses)."""
-    est = _estimator(kind, params, label, params.max_rounds)
-    model = est.fit(train)
-    losses = validation_losses(model, valid, kind)
-    rounds = best_round(losses, params.patience)
-    if rounds < len(losses):
+                kind: str = "classifier", metric: str = "loss"):
+    """Boost until ``patience`` rounds pass without a gain, and keep the best round's model.
+
+    MLlib can't resume a fit, so the number of rounds doubles until a full patience window
+    follows the best round; equal seeds give equal first trees.  ``metric`` is "loss" (log loss
+    or squared error) or "auc" (classifiers).  Returns (model, best_round, losses), where
+    ``losses`` holds one value for each round, with AUC negated."""
+    rounds = min(params.max_rounds, params.patience * 3 // 2)
+    while True:
         model = _estimator(kind, params, label, rounds).fit(train)
-    return model, rounds, losses
+        losses = auc_losses(model, valid, label) if metric == "auc" else validation_losses(model, valid, kind)
+        best = best_round(losses, params.patience)
+        if best + params.patience <= rounds or rounds == params.max_rounds:
+            break
+        rounds = min(params.max_rounds, rounds * 2)
+    if best < rounds:
+        model = _estimator(kind, params, label, best).fit(train)
+    return model, best, losses
+
+
+def fit_together(spark: SparkSession, fits: list[Callable]) -> list:
+    """Results of independent fits, which run at the same time and share the cluster's cores."""
+    with ThreadPool(min(len(fits), 8)) as pool:
+        return pool.map(lambda fit: fit(), [inheritable_thread_target(spark)(fit) for fit in fits])
 
 
 def validation_losses(model, valid: DataFrame, kind: str) -> list[float]:
@@ -97,6 +121,32 @@ def validation_losses(model, valid: DataFrame, kind: str) -> list[float]:
     return list(model.evaluateEachIteration(valid, "squared"))
 
 
+def staged_margins(model, df: DataFrame, out: str = "margins") -> DataFrame:
+    """Adds ``out``: the boosted model's margin after each of its rounds."""
+    trees = re.split(r"Tree \d+ \(weight", model.toDebugString)[1:]
+    # Leaves are numbered from left to right, which is the order they are printed in.
+    steps = [weight * np.array([float(v) for v in re.findall(r"Predict: (\S+)", tree)])
+             for weight, tree in zip(model.treeWeights, trees)]
+
+    @F.pandas_udf("array<double>")
+    def margins(leaves: pd.Series) -> pd.Series:
+        if leaves.empty:
+            return leaves
+        at = np.stack(leaves).astype(int)
+        return pd.Series(list(np.cumsum([step[at[:, i]] for i, step in enumerate(steps)], axis=0).T))
+
+    leaves = model.transform(df, {model.leafCol: "_leaves"})
+    return leaves.withColumn(out, margins(vector_to_array("_leaves"))).drop(
+        "_leaves", "rawPrediction", "probability", "prediction")
+
+
+def auc_losses(model, valid: DataFrame, label: str) -> list[float]:
+    """Exact validation AUC after every round, negated; infinite where a class is absent."""
+    staged = staged_margins(model, valid.select(label, VEC)).select(label, F.posexplode("margins").alias("round", "score"))
+    by_round = {r["round"]: r["auc"] for r in exact_auc(staged, label, "score", ("round",)).collect()}
+    return [math.inf if by_round.get(i) is None else -by_round[i] for i in range(len(model.treeWeights))]
+
+
 def positive_probability(model, df: DataFrame, out: str = "score") -> DataFrame:
     """Adds ``out``: the model's probability of class 1."""
     scored = model.transform(df)
@@ -110,7 +160,12 @@ def predicted_value(model, df: DataFrame, out: str = "score") -> DataFrame:
 
 
 def persisted(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """``df`` cached in as many partitions as its rows need."""
+    rows = df.persist(StorageLevel.MEMORY_AND_DISK)
+    packed = rows.coalesce(math.ceil(rows.count() / ROWS_PER_TASK) or 1).persist(StorageLevel.MEMORY_AND_DISK)
+    packed.count()
+    rows.unpersist()
+    return packed
 
 
 # --- min-max scaling ---------------------------------------------------------
@@ -135,7 +190,7 @@ def minmax_apply(df: DataFrame, mins: list[float], maxs: list[float], array_col:
 # --- neural network ------------------------------------------------------------
 
 def fit_mlp(train: DataFrame, valid: DataFrame, label: str, inputs: int, hidden: int = 512,
-            epoch_iters: int = 10, max_epochs: int = 20, patience: int = 5, seed: int = 1729):
+            epoch_iters: int = 10, max_epochs: int = 2000, patience: int = 5, seed: int = 1729):
     """One hidden layer (sigmoid) and a two-class softmax output, trained in
     chunks of L-BFGS iterations; each chunk resumes from the previous weights
     and training stops after ``patience`` chunks without lower validation log
@@ -158,7 +213,3 @@ def fit_mlp(train: DataFrame, valid: DataFrame, label: str, inputs: int, hidden:
         elif epoch - best_epoch >= patience:
             break
     return best, best_epoch, losses
-
-
-def shifted(params: BoostParams, **kw) -> BoostParams:
-    return replace(params, **kw)
