@@ -12,7 +12,7 @@ policy.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.operators.clicks import HORIZON, WEEKS, valid_clicks, week_of
@@ -71,10 +71,9 @@ def top_value(counts: DataFrame, dim: str, out: str, clicks: str = "clicks") ->
 
 def top_ties(counts: DataFrame, dim: str, clicks: str = "clicks") -> DataFrame:
     """Every value of ``dim`` tied for the user's most clicks, with the tie count."""
-    best = counts.groupBy(USER).agg(F.max(clicks).alias("_max"))
-    tied = counts.join(best, USER).filter(F.col(clicks) == F.col("_max")).drop("_max")
-    n = tied.groupBy(USER).agg(F.count(F.lit(1)).alias("n_ties"))
-    return tied.join(n, USER)
+    user = Window.partitionBy(USER)
+    tied = counts.withColumn("_max", F.max(clicks).over(user)).filter(F.col(clicks) == F.col("_max")).drop("_max")
+    return tied.withColumn("n_ties", F.count(F.lit(1)).over(user))
 
 
 def category_map(counts: DataFrame) -> DataFrame:

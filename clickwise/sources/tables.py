@@ -60,7 +60,7 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     Every column is first read as text, so a cell that fails to parse becomes
     NULL through ``try_cast`` instead of shifting or failing the row.
     """
-    raw = spark.read.csv(path, sep="\t", header=True, inferSchema=False, mode="PERMISSIVE")
+    raw = spark.read.csv(path, sep="\t", header=True, inferSchema=False, mode="PERMISSIVE", quote="")
     if schema is None:
         return raw
     by_name = {c.lower(): c for c in raw.columns}
