@@ -1,13 +1,16 @@
 """Site-relative line deduplication: drop the lines that a host repeats on many of its pages.
 
-For each host the job counts the pages that hold a line and divides by the
-host's pages.  Lines above ``MAX_RATIO`` are boilerplate and go from every page
+For each host the job counts the distinct pages that hold a line and divides by the
+host's distinct pages.  Lines above ``MAX_RATIO`` are boilerplate and go from every page
 of that host.  A host can have at most (distinct lines per page) / ``MAX_RATIO``
 such lines, so the list joined back is short for any number of pages.
 
+Copies of a page share all their lines, which is no sign of boilerplate.  Pages with
+the same lines therefore count once.  Copies with small changes still count one by one, so
+a page that would lose more than half of its characters stays as it is.
+
 Defined results: a null host is a host of its own; a null text stays null; blank
-lines always stay; a repeated row counts as a page of its own; an empty table
-gives an empty result.
+lines always stay; a repeated row counts once; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm.common import WHITE_SPACE, read_table, stored
+from clickwise.llm.common import WHITE_SPACE, let, read_table, stored
 
 MAX_RATIO = 0.1
 # A line on fewer pages than this is no boilerplate, however small the host.
@@ -29,10 +32,11 @@ def _line_key(line: Column) -> Column:
 def boilerplate_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """(host, lines): the keys of each host's boilerplate lines; ``pages`` has host and text."""
     blank = F.xxhash64(F.lit(""))
-    # Each page adds 1 to the key of every distinct line, and to the null key that counts pages.
+    # Each distinct page adds 1 to the key of every distinct line, and to the null key that counts pages.
     keys = F.array_distinct(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _line_key))
     keys = F.array_append(F.array_remove(keys, blank), F.lit(None).cast("long"))
-    counts = pages.select("host", F.explode(keys).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    held = pages.select("host", keys.alias("keys")).select("host", F.xxhash64("keys").alias("page"), F.explode("keys").alias("line"))
+    counts = held.groupBy("host", "line").agg(F.count_distinct("page").alias("n"))
     counts = stored(counts.filter((F.col("n") >= min_pages) | F.col("line").isNull()), "line-counts")
     totals = counts.filter("line is null").select(F.col("host").alias("of"), F.col("n").alias("pages"))
     return (counts.filter("line is not null").join(totals, F.col("host").eqNullSafe(F.col("of")))
@@ -48,12 +52,13 @@ def drop_boilerplate(docs: DataFrame, host: str = "source", max_ratio: float = M
     packed = docs.select(F.struct("*").alias("doc"), F.col(host).alias("_of"))
     joined = packed.join(found, F.col("_of").eqNullSafe(F.col("_host")), "left")
     lines = F.split("doc.text", "\n")
-    kept = F.when(F.col("_lines").isNull(), lines).otherwise(
-        F.filter(lines, lambda line: ~F.array_contains("_lines", _line_key(line))))
-    split = joined.select("doc", F.inline(F.array(F.struct(
-        F.array_join(kept, "\n").alias("text"),
+    own = F.filter(lines, lambda line: ~F.array_contains("_lines", _line_key(line)))
+    kept = F.when(F.col("_lines").isNull(), lines).otherwise(let(own, lambda left: F.when(
+        2 * F.length(F.array_join(left, "\n")) < F.length("doc.text"), lines).otherwise(left)))
+    split = joined.select("doc", F.inline(F.transform(F.array(kept), lambda left: F.struct(
+        F.array_join(left, "\n").alias("text"),
         F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size(kept), F.lit(0)).cast("long").alias("n_left")))))
+        F.coalesce(F.size(left), F.lit(0)).cast("long").alias("n_left")))))
     return split.select("doc", "text", F.greatest("n_lines", F.lit(0)).alias("n_lines"),
                         (F.greatest("n_lines", F.lit(0)) - F.greatest("n_left", F.lit(0))).alias("n_dropped"))
 

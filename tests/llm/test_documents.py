@@ -52,6 +52,16 @@ def test_boilerplate_goes_from_its_own_host_only(spark, docs, no_docs):
     assert line_dedup.without_boilerplate(spark, docs, "").columns == docs.columns
 
 
+def test_copies_of_a_page_do_not_turn_its_lines_into_boilerplate(spark):
+    own = [f"menu\nfirst line of page {i}\nsecond line of page {i}" for i in range(20)]
+    copies = ["menu\na line that was copied\nanother line that was copied"] * 15
+    edited = [f"menu\na long line that all edited copies hold\nedit {i}" for i in range(15)]
+    texts = own + copies + edited
+    pages = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_boilerplate(spark, pages, "").collect()}
+    assert got == {i: t if t in edited else t.removeprefix("menu\n") for i, t in enumerate(texts)}
+
+
 def test_near_duplicates_match_all_pairs(docs, rows, no_docs):
     def shingles(text):
         words = (text or "").encode().lower().split()
