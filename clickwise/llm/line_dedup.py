@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from clickwise.llm.common import WHITE_SPACE, let, read_table, stored
 
-MAX_RATIO = 0.1
-# A line on fewer pages than this is no boilerplate, however small the host.
-MIN_PAGES = 10
+# Common lines are on a tenth of a host's pages or more, give or take; half of that leaves room for chance.
+MAX_RATIO = 0.05
+# A line on one page repeats nothing, however small the host.
+MIN_PAGES = 2
 
 
 def _line_key(line: Column) -> Column:

@@ -62,6 +62,14 @@ def test_copies_of_a_page_do_not_turn_its_lines_into_boilerplate(spark):
     assert got == {i: t if t in edited else t.removeprefix("menu\n") for i, t in enumerate(texts)}
 
 
+def test_small_hosts_lose_their_boilerplate_too(spark):
+    sizes = {"a": 4, "b": 40, "c": 400}
+    texts = [(f"{host}{i}", f"first line of page {i}\nsecond line of page {i}", host, i % 12 == 0 or n == 4) for host, n in sizes.items() for i in range(n)]
+    pages = spark.createDataFrame([(k, t + "\nmenu" * menu, host) for k, t, host, menu in texts], "doc_id string, text string, source string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_boilerplate(spark, pages, "").collect()}
+    assert got == {k: t for k, t, _, _ in texts}
+
+
 def test_near_duplicates_match_all_pairs(docs, rows, no_docs):
     def shingles(text):
         words = (text or "").encode().lower().split()
