@@ -10,7 +10,7 @@ with one hub only, so a bucket of n nodes gives n - 1 pairs.  Pairs are confirme
 on the full sets.  While a bucket still holds nodes of different components, it
 gets another round with another hub, until a round links nothing more.
 
-A pair at the threshold misses all bands with a probability of about 4e-7.
+A pair at a threshold of 85 percent misses all bands with a probability of about 4e-7, at 80 percent 5e-5.
 
 Defined results: a text without words, or null, has an empty set and links with
 nothing; a text of fewer than ``SHINGLE`` words is one element; rows that repeat a
@@ -31,8 +31,10 @@ from clickwise.llm.common import read_table, stored
 from clickwise.llm.components import connected_components
 
 SHINGLE = 5
-# Linked when 100 * intersection >= PERCENT * union.
+# Linked when 100 * intersection >= percent * union.
 PERCENT = 85
+# A corpus keeps one text of each group that is alike to this degree.
+CORPUS_PERCENT = 80
 BINS = 128
 ROWS = 5
 BANDS = BINS // ROWS
@@ -118,17 +120,20 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["node"], pa.array(sets, pa.binary())], names=["node", "elements"])
 
 
-def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for left, right in zip(batch["elements"], batch["hub_elements"]):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-            common = 0
-            if 100 * min(len(a), len(b)) >= PERCENT * max(len(a), len(b)):
-                place = np.searchsorted(b, a)
-                common = int((b[np.minimum(place, len(b) - 1)] == a).sum())
-            keep.append(100 * common >= PERCENT * (len(a) + len(b) - common))
-        yield pa.RecordBatch.from_arrays([batch["node"], batch["hub"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _confirmed(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for left, right in zip(batch["elements"], batch["hub_elements"]):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
+                common = 0
+                if 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)):
+                    place = np.searchsorted(b, a)
+                    common = int((b[np.minimum(place, len(b) - 1)] == a).sum())
+                keep.append(100 * common >= percent * (len(a) + len(b) - common))
+            yield pa.RecordBatch.from_arrays([batch["node"], batch["hub"]], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
 
 
 def _mixed_buckets(members: DataFrame, turn: int) -> DataFrame:
@@ -155,8 +160,8 @@ def _repeated_ids(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
     return stored(ids.join(several, "doc_id").filter("node != b").select(F.col("node").alias("a"), "b").distinct(), "links")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text)."""
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) for each row of ``docs`` (doc_id, text), linked from ``percent`` on."""
     docs = docs.select("doc_id", "text")
     sketches = stored(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
     nodes = stored(sketches.filter("digest is not null and doc_id is not null").groupBy("digest")
@@ -172,7 +177,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         # Buckets of one component are settled and leave.
         members = stored(_mixed_buckets(_placed(members.select("band", "node"), components), turn), "members")
         pairs = stored(members.filter("component != hub_component").select("node", "hub").distinct(), "pairs")
-        fresh = stored(_confirm(sets, pairs), "links")
+        fresh = stored(_confirm(sets, pairs, percent), "links")
         found = bool(fresh.limit(1).count())
         links = links.unionByName(fresh)
         if found:
@@ -190,11 +195,11 @@ def _full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return stored(texts.mapInArrow(_sets, "node long, elements binary"), "sets")
 
 
-def _confirm(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+def _confirm(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (node, hub) whose full sets are similar enough, as edges (a, b)."""
     hubs = sets.select(F.col("node").alias("hub"), F.col("elements").alias("hub_elements"))
     joined = pairs.hint("merge").join(sets, "node").hint("merge").join(hubs, "hub")
-    return joined.select("node", "hub", "elements", "hub_elements").mapInArrow(_confirmed, "a long, b long")
+    return joined.select("node", "hub", "elements", "hub_elements").mapInArrow(_confirmed(percent), "a long, b long")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,5 +209,5 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_per_component(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The smallest document of each near-duplicate component, with its own columns."""
-    kept = near_duplicates(docs).filter("kept or kept is null").select(F.col("doc_id").alias("_id")).distinct()
+    kept = near_duplicates(docs, CORPUS_PERCENT).filter("kept or kept is null").select(F.col("doc_id").alias("_id")).distinct()
     return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")

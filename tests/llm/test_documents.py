@@ -90,6 +90,14 @@ def test_near_duplicates_match_all_pairs(docs, rows, no_docs):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_a_corpus_keeps_one_of_texts_that_are_four_fifths_alike(spark):
+    words = [f"w{i}" for i in range(104)]
+    # 100 runs of five words; the other text has 90 of them and 10 of its own, so 90 of 110 are shared.
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:94] + [f"v{i}" for i in range(10)]))], "doc_id long, text string")
+    assert {r["component_id"] for r in near_dedup.near_duplicates(docs).collect()} == {1, 2}
+    assert [r["doc_id"] for r in near_dedup.one_per_component(spark, docs, "").collect()] == [1]
+
+
 def test_repeated_passages_match_a_plain_search(docs, rows, no_docs):
     texts = [(-1 if r[0] is None else r[0], (r[1] or "").encode()) for r in rows]
     first = {}
