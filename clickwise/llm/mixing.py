@@ -3,7 +3,8 @@
 1. A multinomial regression over words, fitted on labelled documents, gives each document
    the probabilities of its domains.
 2. Projected-gradient least squares finds one nonnegative rate per document
-   whose expected domain totals, in words, match the targets.
+   whose expected domain totals, in words, match the targets.  The total grows where
+   the clean text would otherwise exceed its share, so that none of it has to go.
 3. A document appears ``copies`` times: its rate, rounded up or down by a hash
    of its id so that the expected number is the rate.
 
@@ -94,7 +95,9 @@ def solve_rates(posteriors: DataFrame, targets: dict[str, float] = TARGETS, step
         found = np.array([x or 0.0 for x in row])
         got, gram = found[:n], found[n:].reshape(n, n)
         if target is None:
-            target = got.sum() * np.array([targets[d] for d in DOMAINS]) / sum(targets.values())
+            shares = np.array([targets[d] for d in DOMAINS]) / sum(targets.values())
+            clean = DOMAINS.index("clean")
+            target = shares * max(got.sum(), got[clean] / shares[clean] if shares[clean] else 0.0)
         if np.abs(got - target).max() <= 1e-4 * target.sum():
             break
         taken.append(np.linalg.pinv(gram, rcond=1e-3) @ (got - target))

@@ -106,3 +106,12 @@ def test_mixing_meets_its_targets_and_tells_domains_apart(spark, docs, no_docs):
     assert mixing.mixing_rates(docs, labels).count() == docs.count()
     assert mixing.mixing_rates(docs, labels.limit(0)).count() == docs.count()
     assert mixing.mixing_rates(no_docs, labels).count() == 0
+
+
+def test_mixing_keeps_clean_text_that_exceeds_its_share(spark):
+    rows = [(100, [float(k == domain) for k in range(3)]) for domain, n in enumerate((98, 1, 1)) for _ in range(n)]
+    posteriors = spark.createDataFrame(rows, "n_words long, p array<double>")
+    rated = posteriors.withColumn("rate", mixing.solve_rates(posteriors)).collect()
+    assert all(r["rate"] > 0.999 for r in rated if r["p"][0] == 1)
+    totals = [sum(r["rate"] * r["p"][k] for r in rated) for k in range(3)]
+    assert all(abs(t / sum(totals) - mixing.TARGETS[d]) < 1e-3 for t, d in zip(totals, mixing.DOMAINS))
