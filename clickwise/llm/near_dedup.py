@@ -8,7 +8,8 @@ the first filled bin of its own random order (optimal densification).  Bands of
 Documents with equal sets are one node.  In each bucket every node is compared
 with one hub only, so a bucket of n nodes gives n - 1 pairs.  Pairs are confirmed
 on the full sets.  While a bucket still holds nodes of different components, it
-gets another round with another hub, until a round links nothing more.
+gets another round with another hub, until a round links nothing more.  In the buckets that
+are still mixed then, all members are compared, block against block in separate tasks.
 
 A pair at a threshold of 85 percent misses all bands with a probability of about 4e-7, at 80 percent 5e-5.
 
@@ -20,6 +21,8 @@ doc_id belong to one component; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,9 @@ CORPUS_PERCENT = 80
 BINS = 128
 ROWS = 5
 BANDS = BINS // ROWS
+# Members of a bucket that are compared with as many others at once, and set elements looked at together.
+BLOCK = 256
+COLUMNS = 16_384
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -136,6 +142,70 @@ def _confirmed(percent: int):
     return run
 
 
+def _common_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The size of the intersection of each set of ``left`` with each of ``right``, both given as places in ``sets``."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, element, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = holders > 1
+    column = (np.cumsum(shared) - 1)[element]
+    owner, column = owner[shared[element]], column[shared[element]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(shared.sum()), COLUMNS):
+        low, high = np.searchsorted(column, [start, start + COLUMNS])
+        held = np.zeros((len(sets), int(column[high - 1]) - start + 1), np.float32)
+        held[owner[low:high], column[low:high] - start] = 1
+        common += held[left] @ held[right].T
+    return common.astype(np.int64)
+
+
+def _block_links(percent: int):
+    """Links between the blocks of a bucket, no more than join their components; rows come sorted by bucket and blocks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ("band", "low", "high", "block", "node", "component", "elements")
+        rows = (row for batch in batches for row in zip(*(batch[n].to_pylist() for n in names)))
+        for (_, low, high), group in groupby(rows, key=itemgetter(0, 1, 2)):
+            _, _, _, block, node, component, elements = zip(*group)
+            left, right = (np.flatnonzero(np.array(block) == b) for b in (low, high))
+            if not len(left) or not len(right):
+                continue
+            sets = [np.frombuffer(e, np.uint64) for e in elements]
+            size = np.array([len(s) for s in sets])
+            common = _common_counts(sets, left, right)
+            alike = 100 * common >= percent * (size[left][:, None] + size[right][None, :] - common)
+            root, links = {c: c for c in component}, []
+            for i, j in np.argwhere(alike):
+                ends = []
+                for place in (left[i], right[j]):
+                    top = component[place]
+                    while root[top] != top:
+                        root[top] = top = root[root[top]]
+                    ends.append(top)
+                if ends[0] != ends[1]:
+                    root[ends[0]] = ends[1]
+                    links.append((node[left[i]], node[right[j]]))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*links)], names=["a", "b"])
+
+    return run
+
+
+def _remaining_links(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) within mixed buckets whose ``members`` have been compared with their hub only."""
+    rest = members.filter("node != hub").select("band", "node", "component")
+    mixed = rest.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    rest = rest.join(mixed.filter("least < most").select("band", blocks.alias("blocks")).hint("merge"), "band")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    # Each block meets every block of its bucket, itself included.
+    met = rest.select("band", "node", "component", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    met = met.select("band", "node", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    dealt = met.hint("merge").join(sets, "node").repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+    return dealt.mapInArrow(_block_links(percent), "a long, b long")
+
+
 def _mixed_buckets(members: DataFrame, turn: int) -> DataFrame:
     """Members (band, node, component) of the buckets that hold several components, each with its bucket's hub."""
     # The first hub is the smallest node, the same in most buckets; later, each bucket picks another by a hash.
@@ -183,6 +253,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         if found:
             components = connected_components(links)
         turn += 1
+    fresh = stored(_remaining_links(sets, members, percent), "links")
+    if fresh.limit(1).count():
+        components = connected_components(links.unionByName(fresh))
     of_digest = _placed(nodes.select("digest", "node"), components).select("digest", "component")
     rows = sketches.select("doc_id", "n_shingles", "digest").join(of_digest, "digest", "left")
     component = F.coalesce("component", "doc_id")

@@ -5,6 +5,8 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
+
 from clickwise.llm import line_dedup, near_dedup, quality_rules, repeated_text, sharding
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -90,6 +92,21 @@ def test_near_duplicates_match_all_pairs(docs, rows, no_docs):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
 
+def test_texts_link_that_resemble_no_hub_of_their_bucket(spark, monkeypatch):
+    sketches = near_dedup._sketches
+
+    def in_one_bucket(batches):
+        for batch in sketches(batches):
+            yield batch.set_column(3, "bands", pa.array([[0]] * batch.num_rows, pa.list_(pa.int64())))
+
+    monkeypatch.setattr(near_dedup, "_sketches", in_one_bucket)
+    monkeypatch.setattr(near_dedup, "BLOCK", 4)
+    texts = [" ".join(f"w{k // 2 * 2 if k > 9 else k}x{i}" for i in range(100)) + f" end{k}" for k in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(docs).collect()}
+    assert got == {k: k // 2 * 2 if k > 9 else k for k in range(30)}
+
+
 def test_a_corpus_keeps_one_of_texts_that_are_four_fifths_alike(spark):
     words = [f"w{i}" for i in range(104)]
     # 100 runs of five words; the other text has 90 of them and 10 of its own, so 90 of 110 are shared.
