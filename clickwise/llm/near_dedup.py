@@ -41,9 +41,11 @@ CORPUS_PERCENT = 80
 BINS = 128
 ROWS = 5
 BANDS = BINS // ROWS
-# Members of a bucket that are compared with as many others at once, and set elements looked at together.
-BLOCK = 256
-COLUMNS = 16_384
+# Most members of a bucket that meet as many others in one task, and the bytes of their sets.
+BLOCK = 2048
+BLOCK_BYTES = 8 << 20
+# Cells of the table of sets and elements that a task looks at together.
+CELLS = 1 << 23
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -152,12 +154,13 @@ def _common_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray)
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     common = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, int(shared.sum()), COLUMNS):
-        low, high = np.searchsorted(column, [start, start + COLUMNS])
+    columns = max(1, CELLS // len(sets))
+    for start in range(0, int(shared.sum()), columns):
+        low, high = np.searchsorted(column, [start, start + columns])
         held = np.zeros((len(sets), int(column[high - 1]) - start + 1), np.float32)
         held[owner[low:high], column[low:high] - start] = 1
         common += held[left] @ held[right].T
-    return common.astype(np.int64)
+    return common
 
 
 def _block_links(percent: int):
@@ -174,7 +177,8 @@ def _block_links(percent: int):
             sets = [np.frombuffer(e, np.uint64) for e in elements]
             size = np.array([len(s) for s in sets])
             common = _common_counts(sets, left, right)
-            alike = 100 * common >= percent * (size[left][:, None] + size[right][None, :] - common)
+            # The same as 100 * common >= percent * union, with whole numbers that fit a double.
+            alike = (100.0 + percent) * common >= percent * np.add.outer(size[left], size[right])
             root, links = {c: c for c in component}, []
             for i, j in np.argwhere(alike):
                 ends = []
@@ -194,9 +198,10 @@ def _block_links(percent: int):
 
 def _remaining_links(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) within mixed buckets whose ``members`` have been compared with their hub only."""
-    rest = members.filter("node != hub").select("band", "node", "component")
-    mixed = rest.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    rest = members.filter("node != hub").select("band", "node", "component", "size")
+    mixed = rest.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"),
+                                     F.sum("size").alias("elements"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("elements") * 8 / BLOCK_BYTES)).cast("int")
     rest = rest.join(mixed.filter("least < most").select("band", blocks.alias("blocks")).hint("merge"), "band")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     # Each block meets every block of its bucket, itself included.
@@ -207,13 +212,14 @@ def _remaining_links(sets: DataFrame, members: DataFrame, percent: int) -> DataF
 
 
 def _mixed_buckets(members: DataFrame, turn: int) -> DataFrame:
-    """Members (band, node, component) of the buckets that hold several components, each with its bucket's hub."""
+    """Members (band, node, size, component) of the buckets that hold several components, each with its bucket's hub."""
     # The first hub is the smallest node, the same in most buckets; later, each bucket picks another by a hash.
     rank = F.col("node") if turn == 0 else F.xxhash64("node", "band", F.lit(turn))
     hubs = members.groupBy("band").agg(
-        F.min_by(F.struct("node", "component"), rank).alias("hub"),
+        F.min_by(F.struct("node", "component", "size"), rank).alias("hub"),
         F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    hubs = hubs.select("band", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"))
+    hubs = hubs.select("band", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"),
+                       F.col("hub.size").alias("hub_size"))
     return members.join(hubs.hint("merge"), "band")
 
 
@@ -235,8 +241,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     docs = docs.select("doc_id", "text")
     sketches = stored(docs.mapInArrow(_sketches, "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
     nodes = stored(sketches.filter("digest is not null and doc_id is not null").groupBy("digest")
-                   .agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"), F.count("*").alias("n")), "nodes")
-    members = nodes.select(F.explode("bands").alias("band"), "node")
+                   .agg(F.min("doc_id").alias("node"), F.any_value("bands").alias("bands"), F.any_value("n_shingles").alias("size")), "nodes")
+    members = nodes.select(F.explode("bands").alias("band"), "node", "size")
     # Buckets grow with the documents, so neither side is ever broadcast.
     shared = members.groupBy("band").count().filter("count > 1").select("band").hint("merge")
     members = stored(members.join(shared, "band"), "members")
@@ -245,8 +251,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     components, found, turn = connected_components(links), True, 0
     while found:
         # Buckets of one component are settled and leave.
-        members = stored(_mixed_buckets(_placed(members.select("band", "node"), components), turn), "members")
-        pairs = stored(members.filter("component != hub_component").select("node", "hub").distinct(), "pairs")
+        members = stored(_mixed_buckets(_placed(members.select("band", "node", "size"), components), turn), "members")
+        # Sets of too different sizes can't be alike and needn't travel.
+        near = 100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")
+        pairs = stored(members.filter(near & (F.col("component") != F.col("hub_component"))).select("node", "hub").distinct(), "pairs")
         fresh = stored(_confirm(sets, pairs, percent), "links")
         found = bool(fresh.limit(1).count())
         links = links.unionByName(fresh)
@@ -282,5 +290,7 @@ def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_per_component(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The smallest document of each near-duplicate component, with its own columns."""
-    kept = near_duplicates(docs, CORPUS_PERCENT).filter("kept or kept is null").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    kept = near_duplicates(docs, CORPUS_PERCENT).filter("kept or kept is null").select("doc_id").distinct()
+    # Packed, so that no column of the documents can clash with the key.
+    rows = docs.select("doc_id", F.struct("*").alias("row")).alias("rows")
+    return rows.join(kept.alias("kept"), F.col("rows.doc_id").eqNullSafe(F.col("kept.doc_id")), "left_semi").select("row.*")
