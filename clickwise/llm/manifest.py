@@ -129,7 +129,8 @@ def merkle_proofs(leaves: DataFrame, group: str, key: str) -> DataFrame:
     # A null group comes first and differs from an empty name.
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     rows = leaves.select(tree.alias("tree"), F.col(key).alias("key"), F.col("leaf").alias("digest"), F.struct("*").alias("row"))
-    nodes, height = _numbered(rows, "key", "digest")
+    # Cutting ranges reads the rows twice, so their texts are hashed before.
+    nodes, height = _numbered(stored(rows, "leaves"), "key", "digest")
     found = _proofs(nodes.drop("key"), height)
     return found.select("row.*", F.col("tops")[0].alias("subroot"), F.col("tops")[1].alias("root"), "proof")
 
