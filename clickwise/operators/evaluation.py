@@ -9,10 +9,14 @@ buckets.  No task sees more than one bucket of one group.
 
 from __future__ import annotations
 
+import random
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.operators.ordering import range_buckets
+from clickwise.operators.ordering import numbered, range_buckets
+from clickwise.sources.tables import USER
 
 
 def _buckets(df: DataFrame) -> int:
@@ -153,3 +157,55 @@ def pick_best(metrics: DataFrame, metric: str, key: str = "fold", larger_is_bett
     metrics lose unless every metric is NULL."""
     order = F.desc_nulls_last(metric) if larger_is_better else F.asc_nulls_last(metric)
     return metrics.withColumn("is_best", F.row_number().over(Window.orderBy(order, key)) == 1)
+
+
+def lift_by_decile(scored: DataFrame, label: str, score: str, store: Callable[[DataFrame], DataFrame], parts: int = 10) -> DataFrame:
+    """Users and positives in ``parts`` equal parts of ``scored``, ranked by score from the highest down.
+
+    Sizes differ by at most 1, larger parts first.  ``store`` writes the ranked rows.
+    """
+    ranked = numbered(scored.select(USER, label, score), [F.desc(score), F.xxhash64(USER)], store, "_place")
+    n = ranked.count()
+    size, larger = divmod(n, parts)
+    place = F.col("_place")
+    # The first ``larger`` parts hold one user more.
+    part = F.when(place < larger * (size + 1), F.floor(place / (size + 1))).otherwise(
+        larger + F.floor((place - larger * (size + 1)) / max(size, 1)))
+    table = ranked.groupBy((part + 1).cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).alias("users"), F.count_if(F.col(label) == 1).alias("positives"),
+        F.min(score).alias("min_score"), F.max(score).alias("max_score"))
+    everyone = Window.partitionBy()
+    positives = F.sum("positives").over(everyone)
+    rate = F.col("positives") / F.col("users")
+    upto = F.sum("positives").over(Window.orderBy("decile"))
+    return table.select(
+        "decile", "users", "positives", rate.alias("positive_rate"),
+        F.try_divide(rate, positives / F.sum("users").over(everyone)).alias("lift"),
+        F.try_divide(upto.cast("double"), positives).alias("captured"), "min_score", "max_score")
+
+
+def shuffled_auc_losses(rows: DataFrame, blocks: list[tuple[str, int, int]], label: str,
+                        score: Callable[[DataFrame], DataFrame], store: Callable[[DataFrame], DataFrame], seed: int = 1729) -> DataFrame:
+    """AUC of ``rows`` (usrid, label, features) before and after each feature's values are shuffled among them.
+
+    Rows get places in a random order.  For each of ``blocks`` (name, first entry, length) every row takes the
+    entries of the row that stands a random distance further on, all in one join; ``score`` then adds ``score``.
+    """
+    placed = numbered(rows, [F.xxhash64(USER, F.lit(seed))], store)
+    n = placed.count()
+    distances = random.Random(seed)
+    moves = F.array(*[F.struct(F.lit(name).alias("feature"), F.lit(first).alias("first"), F.lit(length).alias("length"),
+                               F.lit(distances.randrange(1, max(n, 2))).cast("long").alias("distance")) for name, first, length in blocks])
+    moved = placed.withColumn("_move", F.explode(moves))
+    donors = moved.select(F.col("_move.feature").alias("feature"), F.pmod(F.col("position") + F.col("_move.distance"), F.lit(n)).alias("position"),
+                          F.slice("features", F.col("_move.first"), F.col("_move.length")).alias("_values"))
+    taken = moved.withColumn("feature", F.col("_move.feature")).join(donors, ["feature", "position"])
+    after = F.col("_move.first") + F.col("_move.length")
+    rest = F.slice("features", after, F.size("features"))
+    shuffled = taken.withColumn("features", F.concat(F.slice("features", F.lit(1), F.col("_move.first") - 1), "_values", rest))
+    before = exact_auc(score(placed), label, "score").select("auc")
+    losses = exact_auc(score(shuffled.select("feature", label, "features")), label, "score", ("feature",))
+    # One row.
+    losses = losses.select("feature", F.col("auc").alias("shuffled_auc")).join(F.broadcast(before))
+    losses = losses.select("feature", "auc", "shuffled_auc", (F.col("auc") - F.col("shuffled_auc")).alias("auc_loss"))
+    return losses.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("auc_loss"), "feature")))

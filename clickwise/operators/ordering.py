@@ -13,6 +13,8 @@ are handled by count arithmetic or by salting the run into fixed-size slices.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,6 +123,22 @@ def number_clicks(valid: DataFrame, slice_rows: int = RUN_SLICE) -> DataFrame:
     )
 
 
+def numbered(df: DataFrame, order: list, store: Callable[[DataFrame], DataFrame], out: str = "position") -> DataFrame:
+    """Adds ``out``: each row's place, from 0, in ``order`` over the whole table.
+
+    Rows are sorted over ranges, which may cut through equal values, and written by ``store``, so that
+    the places stay what they are if a task runs again.  One count for each range gives its first place.
+    """
+    ranges = store(df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33)
+    sizes = ranges.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("_part", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"))
+    # One row for each partition of the table.
+    return ranges.withColumn("_part", part).join(F.broadcast(starts), "_part").withColumn(
+        out, F.col("_at") + F.col("_shift")).drop("_part", "_at", "_shift")
+
+
 def range_buckets(df: DataFrame, order_col: str, buckets: int, out: str = "_bucket") -> DataFrame:
     """Adds ``out``: a bucket number that is monotone in ``order_col``.
 

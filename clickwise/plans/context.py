@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.operators.clicks import DEFAULT_ZONE, parse_logs, valid_clicks
+from clickwise.operators.clicks import DEFAULT_ZONE, parse_log, union_logs, valid_clicks
 from clickwise.operators.users import profile_users, user_labels
 from clickwise.session import work_path
-from clickwise.sources.tables import USER, inputs_version, load_inputs, spread
+from clickwise.sources.tables import INPUT_TABLES, LOG_TABLES, SRC_FILE, SRC_ROW, USER, inputs_version, load_inputs
+from clickwise.sources.versions import newest, publish
 
 
 class JobContext:
@@ -22,11 +24,23 @@ class JobContext:
         self.data_dir = data_dir
         self.zone = zone
         self.inputs = load_inputs(spark, data_dir)
+        self._versions: dict[tuple[str, ...], str] = {}
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Both logs parsed (lazy; a projection of the raw scan)."""
-        return parse_logs(spread(self.inputs.log_train), spread(self.inputs.log_test), self.zone)
+        """Both logs parsed: a stored table, written once for each state of the log files and read by every job.
+
+        Its rows are sorted by user and time over ranges that cut very active users too, so a
+        task counts most users whole before anything is shuffled.  Invalid rows lie in a folder of
+        their own (``is_valid=false``) with their reasons, and jobs on valid clicks don't read it.
+        """
+        def parse() -> DataFrame:
+            order = (USER, "occ_tim", SRC_FILE, SRC_ROW)
+            log = union_logs(self.inputs.log_train, self.inputs.log_test).repartitionByRange(*order)
+            return parse_log(log, self.zone).sortWithinPartitions("is_valid", *order)
+
+        log = self.stored("parsed_log", parse, LOG_TABLES, partition_by="is_valid")
+        return log.withColumn("is_valid", F.col("is_valid").cast("boolean"))
 
     @cached_property
     def valid(self) -> DataFrame:
@@ -46,28 +60,32 @@ class JobContext:
     def labels(self) -> DataFrame:
         return user_labels(self.inputs.flag_train, self.inputs.submit_sample)
 
-    @cached_property
-    def version(self) -> str:
-        return inputs_version(self.spark, self.data_dir)
-
-    def run_key(self, job: str) -> str:
-        """Names stored tables and models by their inputs, so that changed inputs never meet old results."""
-        digest = hashlib.sha1(f"{self.data_dir}|{self.zone}|{self.version}".encode()).hexdigest()[:12]
-        return f"{job}-{digest}"
-
-    def table_path(self, job: str, name: str) -> str:
-        return work_path(self.spark, self.run_key(job), name)
-
-    def materialize(self, df: DataFrame, job: str, name: str) -> DataFrame:
-        """Write ``df`` as a Parquet table in the shared work folder (replacing an
-        earlier run) and read it back, cutting the lineage."""
-        path = self.table_path(job, name)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def materialized_parsed(self, job: str) -> DataFrame:
-        """The parsed log written once as a table, for jobs that read it many times."""
-        return self.materialize(self.parsed, job, "parsed_log")
+    def version(self, tables: tuple[str, ...] = INPUT_TABLES) -> str:
+        """Names stored results by the input files they come from, so that changed inputs never meet old results."""
+        if tables not in self._versions:
+            files = inputs_version(self.spark, self.data_dir, tables)
+            self._versions[tables] = hashlib.sha1(f"{self.data_dir}|{self.zone}|{files}".encode()).hexdigest()[:12]
+        return self._versions[tables]
+
+    def path(self, name: str, tables: tuple[str, ...] = INPUT_TABLES) -> str:
+        return work_path(self.spark, name, self.version(tables))
+
+    def newest(self, name: str, tables: tuple[str, ...] = INPUT_TABLES) -> DataFrame | None:
+        """The stored table ``name`` of these inputs, if it has been written."""
+        path = newest(self.spark, self.path(name, tables))
+        return path and self.spark.read.parquet(path)
+
+    def publish(self, name: str, df: DataFrame, tables: tuple[str, ...] = INPUT_TABLES,
+                partition_by: str | None = None) -> DataFrame:
+        """Write ``df`` as the newest version of table ``name`` and read it back, cutting the lineage."""
+        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        return self.spark.read.parquet(publish(self.spark, self.path(name, tables), writer.parquet))
+
+    def stored(self, name: str, build: Callable[[], DataFrame], tables: tuple[str, ...] = INPUT_TABLES,
+               partition_by: str | None = None) -> DataFrame:
+        """The stored table ``name`` of these inputs, built if there is none yet."""
+        found = self.newest(name, tables)
+        return found if found is not None else self.publish(name, build(), tables, partition_by)
 
 
 def profile_only(df: DataFrame, users: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The feature job: raw inputs to one row of features per profile user.
 
-Plan: parse the log once and write it as a table; every per-user aggregate
-then reads only the columns it needs from that table.  Each aggregate is a
+Plan: every per-user aggregate reads only the columns it needs from the stored
+parsed log.  Each aggregate is a
 partial aggregation keyed on the user (plus a small dimension), so its
 output is hash-partitioned by ``usrid`` and the joins onto the profile
 users reuse that partitioning.  The fill policy is applied last.
@@ -9,22 +9,18 @@ users reuse that partitioning.  The fill policy is applied last.
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.operators import features as feat
 from clickwise.operators.ordering import epoch_runs, gap_stats_from_runs
 from clickwise.plans.context import JobContext
 from clickwise.plans.reports import _vocabulary
+from clickwise.sources.models import FeatureSchema
 from clickwise.sources.sinks import export_csv
 from clickwise.sources.tables import USER, nan_to_null
 
-log = logging.getLogger(__name__)
-
-JOB = "features"
+JOB = "feature_table"
 MAX_VOCABULARY = 100_000
 
 BEHAVIOUR = ["top_hour", "is_active", "gap_mean", "gap_std", "gap_min", "gap_max", "n_events",
@@ -32,12 +28,19 @@ BEHAVIOUR = ["top_hour", "is_active", "gap_mean", "gap_std", "gap_min", "gap_max
 LATE = ["p4_count", "p4_share", "p4_max_repeat"]
 DAYS = ["first_day", "last_day", "top_category", "last_epoch"]
 DUE = ["due_by_max", "due_by_mean"]
+# Order of a vector's entries behind the categories.
+TAIL = [*LATE, "last_day", "first_day", "top_category", "last_epoch", *DUE]
 # Kept missing by the fill policy.
 NEVER_FILLED = ("flag", "last_epoch")
 
 
 def feature_frame(ctx: JobContext, parsed: DataFrame, fill: bool = True) -> DataFrame:
-    """The feature table of the profile users from a parsed log (lazy)."""
+    """The feature table of a folder's profile users from a parsed log (lazy)."""
+    return user_features(ctx.profiles.join(ctx.labels, USER, "left"), parsed, fill)
+
+
+def user_features(people: DataFrame, parsed: DataFrame, fill: bool = True) -> DataFrame:
+    """``people`` (usrid, source, flag and attributes) with the features of their clicks."""
     valid = parsed.filter("is_valid")
     summary = feat.click_summary(parsed).withColumn("is_active", F.lit(1))
     gaps = gap_stats_from_runs(epoch_runs(valid))
@@ -47,8 +50,7 @@ def feature_frame(ctx: JobContext, parsed: DataFrame, fill: bool = True) -> Data
     top_hr = feat.top_value(feat.long_counts(valid, "hour"), "hour", "top_hour").select(USER, "top_hour")
     repeats = feat.week_max_repeat(parsed).select(USER, "p4_max_repeat")
 
-    people = ctx.profiles.join(ctx.labels, USER, "left")
-    attrs = [c for c in ctx.profiles.columns if c not in (USER, "source")]
+    attrs = [c for c in people.columns if c not in (USER, "source", "flag")]
     frame = (
         people.join(summary.select(USER, "is_active", "n_events", "channel_0", "channel_1", "channel_2",
                                    "p4_count", "first_day", "last_day", "last_epoch"), USER, "left")
@@ -85,19 +87,13 @@ def build_features(spark: SparkSession, data_dir: str, export_path: str | None =
                    reuse: bool = False) -> DataFrame:
     """Run the feature job and return the written feature table.
 
-    The parsed log and the feature table are written under the shared work
-    folder; a rerun replaces them.  With ``reuse`` an existing complete
-    feature table of the same inputs is read instead of rebuilt.
+    A rerun writes a new version, which replaces the earlier one once it is complete.  With ``reuse`` a
+    stored feature table of the same inputs is read instead.
     """
     ctx = JobContext(spark, data_dir)
-    path = ctx.table_path(JOB, "feature_table")
-    if reuse:
-        try:
-            return spark.read.parquet(path)
-        except AnalysisException:  # no complete table yet
-            log.info("no reusable feature table at %s", path)
-    parsed = ctx.materialized_parsed(JOB)
-    table = ctx.materialize(feature_frame(ctx, parsed), JOB, "feature_table")
+    table = ctx.newest(JOB) if reuse else None
+    if table is None:
+        table = ctx.publish(JOB, feature_frame(ctx, ctx.parsed))
     if export_path:
         export_csv(table, export_path)
     return table
@@ -110,40 +106,44 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- design matrix ----------------------------------------------------------
 
-def category_list(ctx: JobContext, parsed: DataFrame | None = None) -> list[int]:
-    """The category vocabulary in rank order; its size is checked before collecting."""
-    vocab = _vocabulary(ctx, parsed.filter("is_valid") if parsed is not None else None).select("category", "rank")
+def feature_schema(ctx: JobContext, features: DataFrame) -> FeatureSchema:
+    """The attributes of ``features`` and the log's categories in rank order, whose number is checked before collecting."""
+    vocab = _vocabulary(ctx).select("category", "rank")
     n = vocab.count()
     if n > MAX_VOCABULARY:
         raise ValueError(f"{n} categories exceed the design-matrix limit of {MAX_VOCABULARY}")
-    return [r["category"] for r in vocab.orderBy("rank").collect()]
+    known = {USER, "source", "flag", "category_counts", *BEHAVIOUR, *LATE, *DAYS, *DUE}
+    return FeatureSchema([c for c in features.columns if c not in known], [r["category"] for r in vocab.orderBy("rank").collect()])
+
 
+def feature_blocks(schema: FeatureSchema) -> list[tuple[str, int, int]]:
+    """(name, first place from 1, length) of each feature in a vector; the categories are one feature."""
+    lengths = [*[(c, 1) for c in schema.attributes + BEHAVIOUR], ("categories", len(schema.vocabulary)), *[(c, 1) for c in TAIL]]
+    blocks, place = [], 1
+    for name, length in lengths:
+        blocks.append((name, place, length))
+        place += length
+    return blocks
 
-def vector_columns(attrs: list[str], vocabulary: list[int]) -> list:
-    """Vector entries in order: attributes, behaviour, one per category, late-month and due flags."""
-    cats = F.transform(F.lit(vocabulary).cast("array<bigint>"),
+
+def design_matrix(features: DataFrame, schema: FeatureSchema) -> DataFrame:
+    """(usrid, flag, features ARRAY<DOUBLE>) for users with flag 0, 1 or -1.
+
+    Attributes that ``features`` lacks are 0, and categories outside the schema are left out.
+    """
+    def number(name: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast("double") if name in features.columns else F.lit(0.0)
+
+    cats = F.transform(F.lit(schema.vocabulary).cast("array<bigint>"),
                        lambda c: F.coalesce(F.try_element_at("category_counts", c), F.lit(0)).cast("double"))
-    head = [F.col(c).cast("double") for c in attrs + BEHAVIOUR]
-    tail = [F.col(c).cast("double") for c in LATE + ["last_day", "first_day", "top_category"]]
-    tail += [F.coalesce("last_epoch", F.lit(0)).cast("double")] + [F.col(c).cast("double") for c in DUE]
-    return [F.array(*head), cats, F.array(*tail)]
-
-
-def design_matrix(features: DataFrame, vocabulary: list[int]) -> DataFrame:
-    """(usrid, flag, features ARRAY<DOUBLE>) for users with flag 0, 1 or -1."""
-    attrs = [c for c in features.columns if c.startswith("attr_")] or [
-        c for c in features.columns
-        if c not in {USER, "source", "flag", "category_counts", *BEHAVIOUR, *LATE, *DAYS, *DUE}]
-    vec = F.concat(*vector_columns(attrs, vocabulary))
+    vec = F.concat(F.array(*map(number, schema.attributes + BEHAVIOUR)), cats, F.array(*map(number, TAIL)))
     return features.filter(F.col("flag").isin(0, 1, -1)).select(USER, "flag", vec.alias("features"))
 
 
-def assemble(spark: SparkSession, data_dir: str, reuse: bool = False) -> tuple[DataFrame, list[int]]:
+def assemble(spark: SparkSession, data_dir: str, reuse: bool = False) -> tuple[DataFrame, FeatureSchema]:
     table = build_features(spark, data_dir, reuse=reuse)
-    ctx = JobContext(spark, data_dir)
-    parsed = spark.read.parquet(ctx.table_path(JOB, "parsed_log"))
-    vocab = category_list(ctx, parsed)
-    return design_matrix(table, vocab), vocab
+    schema = feature_schema(JobContext(spark, data_dir), table)
+    return design_matrix(table, schema), schema
 
 
 def assemble_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

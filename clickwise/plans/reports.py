@@ -40,9 +40,8 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _vocabulary(ctx)
 
 
-def _vocabulary(ctx: JobContext, valid: DataFrame | None = None) -> DataFrame:
-    valid = valid if valid is not None else ctx.valid
-    counts = rep.counts_with_users(valid, ["category"])
+def _vocabulary(ctx: JobContext) -> DataFrame:
+    counts = rep.counts_with_users(ctx.valid, ["category"])
     # One row per category: the window runs over the vocabulary, not over clicks.
     return counts.withColumn("rank", F.row_number().over(Window.orderBy("category")).cast("int")).select(
         "category", "rank", "clicks", "users")
@@ -81,13 +80,13 @@ def top_clickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_user_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every profile user once with source, label or roster sentinel, activity and top hour."""
+    """Every profile user once with source, label or roster sentinel, activity and top hour, written as a table."""
     ctx = JobContext(spark, data_dir)
-    return user_table(ctx)
+    return ctx.publish("user_table", user_table(ctx))
 
 
-def user_table(ctx: JobContext, parsed: DataFrame | None = None) -> DataFrame:
-    parsed = parsed if parsed is not None else ctx.parsed
+def user_table(ctx: JobContext) -> DataFrame:
+    parsed = ctx.parsed
     users = ctx.profiles.select(USER, "source")
     summary = feat.click_summary(parsed).select(USER, F.lit(1).alias("_seen"))
     hours = feat.top_value(feat.long_counts(parsed.filter("is_valid"), "hour"), "hour", "top_hour")

@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from clickwise.operators import features as feat
 from clickwise.operators.clicks import PARSED_COLUMNS, week_window_events as _week_events
 from clickwise.operators.ordering import click_gaps, epoch_runs, forward_fill, gap_stats_from_runs, number_clicks
+from clickwise.operators.point_in_time import features_as_of
+from clickwise.operators.sessions import category_moves, number_sessions, session_table
 from clickwise.operators.users import activity_flags as _activity_flags
 from clickwise.plans.context import JobContext, profile_only, zero
-from clickwise.sources.tables import USER
+from clickwise.sources.tables import LOG_TABLES, USER
 
 WEEK_IDS = (1, 2, 3, 4)
 
 
 def parse_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both click logs, one parsed row per raw row, with validity and reason."""
+    """Both click logs as a stored table, one parsed row per raw row; invalid rows lie apart with their reason."""
     ctx = JobContext(spark, data_dir)
     return ctx.parsed.select(*PARSED_COLUMNS)
 
@@ -174,12 +176,10 @@ def user_week_max_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
         USER, *[f"p{w}_max_repeat" for w in WEEK_IDS])
 
 
-def week_metrics(ctx: JobContext, parsed: DataFrame | None = None) -> DataFrame:
+def week_metrics(ctx: JobContext) -> DataFrame:
     """Per profile user: counts, shares and max repeats of the four weeks (with NULLs)."""
-    parsed = parsed if parsed is not None else ctx.parsed
-    summary = ctx.users.join(feat.click_summary(parsed), USER, "left")
-    out = feat.week_shares(summary).join(feat.week_max_repeat(parsed), USER, "left")
-    return out
+    summary = ctx.users.join(feat.click_summary(ctx.parsed), USER, "left")
+    return feat.week_shares(summary).join(feat.week_max_repeat(ctx.parsed), USER, "left")
 
 
 def user_week_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,10 +215,26 @@ def forward_fill_week_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid clicks (all users) numbered 1..n per user in epoch order, sorted by user and seq."""
+    """Valid clicks (all users) numbered 1..n per user in epoch order, written sorted by user and seq."""
     ctx = JobContext(spark, data_dir)
-    numbered = number_clicks(ctx.valid)
-    return numbered.select(USER, "seq", "epoch", "n_user", "category", "tch_typ").orderBy(USER, "seq")
+    numbered = number_clicks(ctx.valid).select(USER, "seq", "epoch", "n_user", "category", "tch_typ")
+    return ctx.publish("ordered_log", numbered.repartitionByRange(USER, "seq").sortWithinPartitions(USER, "seq"), LOG_TABLES)
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's visits: clicks with at most half an hour between two of them."""
+    return session_table(number_sessions(JobContext(spark, data_dir).valid))
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often users move from one page category to another within a visit, and where visits start and end (-1)."""
+    return category_moves(number_sessions(JobContext(spark, data_dir).valid))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every profile user's click features as of four past dates, and the clicks of the week that followed."""
+    ctx = JobContext(spark, data_dir)
+    return features_as_of(ctx.users, ctx.valid)
 
 
 # DuckDB SQL stating what user_event_counts returns, over views named after the

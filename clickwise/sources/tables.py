@@ -128,20 +128,9 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(F.isnan(col), F.lit(None)).otherwise(col)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan of a single split over the cluster's cores.
-
-    One split is at most ``spark.sql.files.maxPartitionBytes`` long, so the rows moved are few
-    at any cluster size; larger inputs are left alone.
-    """
-    if df.rdd.getNumPartitions() == 1:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-    return df
-
-
-def inputs_version(spark: SparkSession, data_dir: str) -> str:
+def inputs_version(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = INPUT_TABLES) -> str:
     """A key of the input files' paths, sizes and times, which changes whenever an input does."""
-    paths = [table_path(data_dir, name)[0] for name in INPUT_TABLES]
+    paths = [table_path(data_dir, name)[0] for name in tables]
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     one = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
     return str(files.select("path", "length", "modificationTime").agg(F.sum(one)).first()[0])

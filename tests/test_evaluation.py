@@ -2,6 +2,9 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from clickwise.operators import evaluation as ev
 from clickwise.operators.evaluation import exact_auc, regression_error
 from clickwise.operators.splits import holdout_split, stratified_folds
 
@@ -44,3 +47,28 @@ def test_holdout_split_is_reproducible(spark):
     a = holdout_split(df, 0.1, 1729).filter("is_holdout").count()
     b = holdout_split(df, 0.1, 1729).filter("is_holdout").count()
     assert a == b and 120 < a < 280
+
+
+def test_deciles_share_tied_users_evenly(spark):
+    rows = [(i, int(i % 7 == 0), 0.5 if i < 60 else i / 100) for i in range(97)]
+    df = spark.createDataFrame(rows, "usrid long, flag int, score double").repartition(4)
+    got = ev.lift_by_decile(df, "flag", "score", lambda x: x.checkpoint()).orderBy("decile").collect()
+    assert [r["users"] for r in got] == [10] * 7 + [9] * 3
+    assert sum(r["positives"] for r in got) == sum(f for _, f, _ in rows) and abs(got[-1]["captured"] - 1) < 1e-12
+    assert all(a["min_score"] >= b["max_score"] and a["captured"] <= b["captured"] for a, b in zip(got, got[1:]))
+    # The first three deciles hold the users from 96 down to 67.
+    assert [r["positives"] for r in got[:3]] == [sum(i % 7 == 0 for i in range(hi - 9, hi + 1)) for hi in (96, 86, 76)]
+    assert abs(got[0]["lift"] - got[0]["positive_rate"] * 97 / 14) < 1e-12
+    nobody = ev.lift_by_decile(df.withColumn("flag", F.lit(0)), "flag", "score", lambda x: x.checkpoint()).collect()
+    assert {(r["lift"], r["captured"]) for r in nobody} == {(None, None)}
+
+
+def test_only_features_that_the_score_reads_lose_by_shuffling(spark):
+    rows = [(i, i % 2, [float(i % 2), 7.0, float(i), 1.0, 2.0]) for i in range(80)]
+    df = spark.createDataFrame(rows, "usrid long, flag int, features array<double>").repartition(3)
+    blocks = [("told", 1, 1), ("constant", 2, 1), ("unread", 3, 1), ("categories", 4, 2), ("none", 6, 0)]
+    got = {r["feature"]: r for r in ev.shuffled_auc_losses(
+        df, blocks, "flag", lambda x: x.withColumn("score", F.col("features")[0] + F.size("features")), lambda x: x.checkpoint()).collect()}
+    assert {n: r["auc_loss"] for n, r in got.items() if n != "told"} == {"constant": 0, "unread": 0, "categories": 0, "none": 0}
+    assert got["told"]["auc"] == 1 and 0.2 < got["told"]["auc_loss"] < 0.8
+    assert [got[n]["rank"] for n in ("told", "categories", "constant", "none", "unread")] == [1, 2, 3, 4, 5]
