@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# Where ``stored`` put each table that is still in use.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -47,7 +51,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, "llm", f"{name}-{new_run_id()}")
     with settings(spark, {CLEAN_SHUFFLES: "true", BATCH_ROWS: "2000", BATCH_BYTES: str(32 << 20)}):
         df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def view_of(table: DataFrame, view: DataFrame) -> DataFrame:
+    """``view``, which reads only ``table`` and is discarded in its place."""
+    _folders[view] = _folders.pop(table)
+    return view
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` has written in this process and that nothing reads any more."""
+    for table in tables:
+        path = _folders.pop(table, None)
+        if path:
+            folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.llm.common import stored
+from clickwise.llm.common import discard, stored, view_of
 
 
 def _smallest_neighbour(edges: DataFrame) -> DataFrame:
@@ -28,11 +28,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = _smallest_neighbour(both).select("a", F.least("a", "m").alias("m"))
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         large = stored(large, "edges")
+        discard(edges)
         least = _smallest_neighbour(large)
         joined = large.join(least, "a")
         small = joined.filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = stored(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "edges")
+        discard(large)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
-            return edges.select("a", F.col("b").alias("m"))
+            return view_of(edges, edges.select("a", F.col("b").alias("m")))
         before = now

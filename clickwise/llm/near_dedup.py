@@ -21,6 +21,7 @@ doc_id belong to one component; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -30,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickwise.llm.common import read_table, stored
+from clickwise.llm.common import discard, read_table, stored
 from clickwise.llm.components import connected_components
 
 SHINGLE = 5
@@ -246,30 +247,39 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # Buckets grow with the documents, so neither side is ever broadcast.
     shared = members.groupBy("band").count().filter("count > 1").select("band").hint("merge")
     members = stored(members.join(shared, "band"), "members")
+    # Tables of a round go when the next one has its own.
     sets = _full_sets(docs, members.select("node").distinct())
-    links = _repeated_ids(sketches, nodes)
-    components, found, turn = connected_components(links), True, 0
+    links = [_repeated_ids(sketches, nodes)]
+    components, found, turn = connected_components(links[0]), True, 0
     while found:
         # Buckets of one component are settled and leave.
-        members = stored(_mixed_buckets(_placed(members.select("band", "node", "size"), components), turn), "members")
+        before, members = members, stored(_mixed_buckets(_placed(members.select("band", "node", "size"), components), turn), "members")
         # Sets of too different sizes can't be alike and needn't travel.
         near = 100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")
         pairs = stored(members.filter(near & (F.col("component") != F.col("hub_component"))).select("node", "hub").distinct(), "pairs")
-        fresh = stored(_confirm(sets, pairs, percent), "links")
-        found = bool(fresh.limit(1).count())
-        links = links.unionByName(fresh)
+        links.append(stored(_confirm(sets, pairs, percent), "links"))
+        discard(before, pairs)
+        found = bool(links[-1].limit(1).count())
         if found:
-            components = connected_components(links)
+            components = _joined(components, links)
         turn += 1
-    fresh = stored(_remaining_links(sets, members, percent), "links")
-    if fresh.limit(1).count():
-        components = connected_components(links.unionByName(fresh))
+    links.append(stored(_remaining_links(sets, members, percent), "links"))
+    if links[-1].limit(1).count():
+        components = _joined(components, links)
+    discard(members, sets, *links)
     of_digest = _placed(nodes.select("digest", "node"), components).select("digest", "component")
     rows = sketches.select("doc_id", "n_shingles", "digest").join(of_digest, "digest", "left")
     component = F.coalesce("component", "doc_id")
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
+def _joined(components: DataFrame, links: list[DataFrame]) -> DataFrame:
+    """The components of all ``links``, in place of earlier ones."""
+    joined = connected_components(reduce(DataFrame.unionByName, links))
+    discard(components)
+    return joined
+
+
 def _full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, elements) of the documents ``nodes``, which are too many to broadcast in a large table."""
     texts = docs.withColumnRenamed("doc_id", "node").join(nodes.hint("merge"), "node")
