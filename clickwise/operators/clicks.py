@@ -74,10 +74,6 @@ def parse_log(log: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     )
 
 
-def parse_logs(train: DataFrame, test: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    return parse_log(union_logs(train, test), zone)
-
-
 def valid_clicks(parsed: DataFrame) -> DataFrame:
     """Only the valid rows of a parsed log."""
     return parsed.filter(F.col("is_valid"))
