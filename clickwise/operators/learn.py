@@ -20,10 +20,12 @@ import pandas as pd
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from clickwise.operators.evaluation import exact_auc
 
@@ -66,6 +68,16 @@ def with_vectors(df: DataFrame, array_col: str = "features") -> DataFrame:
     return df.withColumn(VEC, array_to_vector(F.col(array_col)))
 
 
+def sparse_vector(entries: Column, size: int) -> Column:
+    """An ML vector of ``size`` places from ARRAY<STRUCT<place INT, value DOUBLE>>, sorted by place from 0; all others are 0.
+
+    Built-in functions make vectors of whole arrays only, but the JSON reader takes sparse ones.
+    """
+    parts = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(size).alias("size"),
+                     F.transform(entries, lambda e: e["place"]).alias("indices"), F.transform(entries, lambda e: e["value"]).alias("values"))
+    return F.from_json(F.to_json(F.struct(parts.alias(VEC))), StructType([StructField(VEC, VectorUDT())]))[VEC]
+
+
 def best_round(losses: list[float], patience: int) -> int:
     """1-based round with the lowest validation loss, scanning until ``patience``
     rounds pass without a strict improvement."""

@@ -9,10 +9,12 @@ users reuse that partitioning.  The fill policy is applied last.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.operators import features as feat
+from clickwise.operators.learn import VEC, sparse_vector
 from clickwise.operators.ordering import epoch_runs, gap_stats_from_runs
 from clickwise.plans.context import JobContext
 from clickwise.plans.reports import _vocabulary
@@ -21,7 +23,6 @@ from clickwise.sources.sinks import export_csv
 from clickwise.sources.tables import USER, nan_to_null
 
 JOB = "feature_table"
-MAX_VOCABULARY = 100_000
 
 BEHAVIOUR = ["top_hour", "is_active", "gap_mean", "gap_std", "gap_min", "gap_max", "n_events",
              "channel_0", "channel_1", "channel_2"]
@@ -107,18 +108,15 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- design matrix ----------------------------------------------------------
 
 def feature_schema(ctx: JobContext, features: DataFrame) -> FeatureSchema:
-    """The attributes of ``features`` and the log's categories in rank order, whose number is checked before collecting."""
-    vocab = _vocabulary(ctx).select("category", "rank")
-    n = vocab.count()
-    if n > MAX_VOCABULARY:
-        raise ValueError(f"{n} categories exceed the design-matrix limit of {MAX_VOCABULARY}")
+    """The attributes of ``features`` and the log's categories in rank order, as a stored table."""
+    vocabulary = ctx.stored("vocabulary", lambda: _vocabulary(ctx).select("category", "rank"))
     known = {USER, "source", "flag", "category_counts", *BEHAVIOUR, *LATE, *DAYS, *DUE}
-    return FeatureSchema([c for c in features.columns if c not in known], [r["category"] for r in vocab.orderBy("rank").collect()])
+    return FeatureSchema([c for c in features.columns if c not in known], vocabulary, vocabulary.count())
 
 
 def feature_blocks(schema: FeatureSchema) -> list[tuple[str, int, int]]:
     """(name, first place from 1, length) of each feature in a vector; the categories are one feature."""
-    lengths = [*[(c, 1) for c in schema.attributes + BEHAVIOUR], ("categories", len(schema.vocabulary)), *[(c, 1) for c in TAIL]]
+    lengths = [*[(c, 1) for c in schema.attributes + BEHAVIOUR], ("categories", schema.categories), *[(c, 1) for c in TAIL]]
     blocks, place = [], 1
     for name, length in lengths:
         blocks.append((name, place, length))
@@ -127,17 +125,29 @@ def feature_blocks(schema: FeatureSchema) -> list[tuple[str, int, int]]:
 
 
 def design_matrix(features: DataFrame, schema: FeatureSchema) -> DataFrame:
-    """(usrid, flag, features ARRAY<DOUBLE>) for users with flag 0, 1 or -1.
+    """(usrid, flag, vec) for users with flag 0, 1 or -1; ``vec`` is a sparse ML vector.
 
     Attributes that ``features`` lacks are 0, and categories outside the schema are left out.
     """
-    def number(name: str) -> Column:
-        return F.coalesce(F.col(name), F.lit(0)).cast("double") if name in features.columns else F.lit(0.0)
+    def numbers(names: list[str], first: int) -> Column:
+        """Entries of one column each, from place ``first``."""
+        values = [F.coalesce(F.col(c), F.lit(0)).cast("double") if c in features.columns else F.lit(0.0) for c in names]
+        return F.transform(F.array(*values), lambda v, i: F.struct((i + first).alias("place"), v.alias("value")))
 
-    cats = F.transform(F.lit(schema.vocabulary).cast("array<bigint>"),
-                       lambda c: F.coalesce(F.try_element_at("category_counts", c), F.lit(0)).cast("double"))
-    vec = F.concat(F.array(*map(number, schema.attributes + BEHAVIOUR)), cats, F.array(*map(number, TAIL)))
-    return features.filter(F.col("flag").isin(0, 1, -1)).select(USER, "flag", vec.alias("features"))
+    head = schema.attributes + BEHAVIOUR
+    tail = len(head) + schema.categories
+    rows = features.filter(F.col("flag").isin(0, 1, -1))
+    clicks = rows.select(USER, F.explode("category_counts").alias("category", "clicks")).join(schema.vocabulary, "category")
+    entry = F.struct((F.col("rank") - 1 + len(head)).alias("place"), F.col("clicks").cast("double").alias("value"))
+    clicks = clicks.groupBy(USER).agg(F.sort_array(F.collect_list(entry)).alias("_clicks"))
+    entries = F.concat(numbers(head, 0), F.coalesce("_clicks", F.array().cast("array<struct<place:int,value:double>>")), numbers(TAIL, tail))
+    filled = F.filter(entries, lambda e: e["value"] != 0)
+    return rows.join(clicks, USER, "left").select(USER, "flag", sparse_vector(filled, tail + len(TAIL)).alias(VEC))
+
+
+def with_arrays(matrix: DataFrame) -> DataFrame:
+    """(usrid, flag, features ARRAY<DOUBLE>) of a design matrix, zeros written out."""
+    return matrix.select(USER, "flag", vector_to_array(VEC).alias("features"))
 
 
 def assemble(spark: SparkSession, data_dir: str, reuse: bool = False) -> tuple[DataFrame, FeatureSchema]:
@@ -148,7 +158,7 @@ def assemble(spark: SparkSession, data_dir: str, reuse: bool = False) -> tuple[D
 
 def assemble_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One numeric vector per labelled or roster user, in one shared column order."""
-    return assemble(spark, data_dir)[0]
+    return with_arrays(assemble(spark, data_dir)[0])
 
 
 def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:

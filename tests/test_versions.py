@@ -47,7 +47,7 @@ def test_changed_logs_are_parsed_anew_and_others_are_not(spark, data_dir, tmp_pa
 @pytest.mark.parametrize("estimator", [GBTClassifier, GBTRegressor])
 def test_a_stored_model_scores_a_folder_that_it_was_not_fitted_on(spark, data_dir, estimator, monkeypatch):
     matrix, schema = assemble(spark, data_dir, reuse=True)
-    rows = learn.with_vectors(matrix).filter("flag >= 0")
+    rows = matrix.filter("flag >= 0")
     model = estimator(featuresCol=learn.VEC, labelCol="flag", maxIter=2, maxDepth=2).fit(rows)
     name = f"test-{estimator.__name__}"
     models.save_model(spark, models.model_path(spark, name), models.StoredModel(model, schema, 0.5))
