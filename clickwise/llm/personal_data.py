@@ -3,15 +3,15 @@
 Email and network addresses, card and phone numbers are found by their shape.  What the
 shapes miss, such as a number written twice in a row, is labelled by a conditional random field
 over the words that hold a digit or an at sign.  Neighbouring words are linked, and
-so is each word with the next one of the same characters; linked words share potentials.
-Loopy belief propagation then makes a document's labels consistent.
+all words of the same letters and digits in a document are linked to one node of their own, so that a label
+reaches each mention however far apart they stand.  Loopy belief propagation runs until the labels settle.
 
 The field learns from the shapes themselves, on at most ``TRAIN_DOCS`` documents:
 a softmax regression gives the potentials of single words, and label pairs of
 linked words give those of links.
 
 Defined results: a null text counts as empty; an empty text has no spans; found words never
-overlap the known shapes; repeated rows each get their own result.
+overlap the known shapes; repeated rows each get their own result; an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -38,7 +38,9 @@ DIGIT = re.compile(r"[0-9]")
 
 TRAIN_DOCS = 4_000
 MIN_PROBABILITY = 0.9
-PASSES = 8
+# Message passing ends when no message changes by more than this, or after so many passes if some keep swinging.
+SETTLED = 1e-3
+MAX_PASSES = 1_000
 _SIGN = re.compile(r"[0-9@]")
 _GAP = re.compile(r"[\x20\x09-\x0D]")
 _EDGE = re.compile(r"^[^A-Za-z0-9+]+|[^A-Za-z0-9]+$")
@@ -119,14 +121,29 @@ class Graph:
     features: np.ndarray
     labels: np.ndarray
     chain: np.ndarray
-    skip: np.ndarray
+    # Numbers of the words' characters: equal for all mentions in a text.
+    word: np.ndarray
+
+    def repeats(self) -> np.ndarray:
+        """Pairs of each word and its next mention."""
+        order = np.argsort(self.word, kind="stable")
+        pairs = np.stack([order[:-1], order[1:]], 1)
+        return pairs[self.word[pairs[:, 0]] == self.word[pairs[:, 1]]]
+
+    def mentions(self) -> np.ndarray:
+        """Pairs of a word that is repeated and the node of all its mentions; these nodes follow the words."""
+        counts = np.bincount(self.word, minlength=1)
+        member = np.flatnonzero(counts[self.word] > 1)
+        hub = np.cumsum(counts > 1) - 1
+        return np.stack([member, len(self.word) + hub[self.word[member]]], 1)
 
 
 def build_graph(texts: list[str], bases: list[list[Span]]) -> Graph:
     """Label 0 is none; words inside a known shape have its kind plus 1."""
-    spans, rows, labels, chain, skip = [], [], [], [], []
+    spans, rows, labels, chain, numbers = [], [], [], [], []
+    n_words = 0
     for number, (text, base) in enumerate(zip(texts, bases)):
-        last: dict[str, int] = {}
+        met: dict[str, int] = {}
         ordered, k, previous = sorted(base), 0, None
         for start, end in candidates(text):
             node = len(spans)
@@ -140,11 +157,11 @@ def build_graph(texts: list[str], bases: list[list[Span]]) -> Graph:
             labels.append(ordered[k][1] + 1 if inside else 0)
             if previous is not None:
                 chain.append((previous, node))
-            if key in last:
-                skip.append((last[key], node))
-            last[key] = previous = node
+            numbers.append(n_words + met.setdefault(key, len(met)))
+            previous = node
+        n_words += len(met)
     return Graph(spans, np.array(rows, float).reshape(-1, len(features("0"))), np.array(labels, int),
-                 np.array(chain, int).reshape(-1, 2), np.array(skip, int).reshape(-1, 2))
+                 np.array(chain, int).reshape(-1, 2), np.array(numbers, int))
 
 
 def _pair_potential(labels: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -157,6 +174,12 @@ def _pair_potential(labels: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.clip(np.log(counts / np.outer(share, share)), -3, 3)
 
 
+def _half(pair: np.ndarray) -> np.ndarray:
+    """Potentials of a link, two of which in a row act like one with the potentials ``pair``."""
+    values, vectors = np.linalg.eigh(np.exp(pair))
+    return np.log(np.maximum((vectors * np.sqrt(np.maximum(values, 0))) @ vectors.T, 1e-3))
+
+
 def fit_field(texts: list[str]) -> Field:
     """Learn the potentials from texts whose known shapes serve as labels."""
     graph = build_graph(texts, [base_spans(t) for t in texts])
@@ -168,7 +191,7 @@ def fit_field(texts: list[str]) -> Field:
         p = np.exp(scores - scores.max(1, keepdims=True))
         p /= p.sum(1, keepdims=True)
         weights -= 2.0 * (graph.features.T @ (p - target) / len(target) + 1e-4 * weights)
-    return Field(weights, _pair_potential(graph.labels, graph.chain), _pair_potential(graph.labels, graph.skip))
+    return Field(weights, _pair_potential(graph.labels, graph.chain), _pair_potential(graph.labels, graph.repeats()))
 
 
 def marginals(graph: Graph, field: Field) -> np.ndarray:
@@ -176,20 +199,26 @@ def marginals(graph: Graph, field: Field) -> np.ndarray:
     single = graph.features @ field.single
     known = graph.labels > 0
     single[known] = np.where(np.eye(single.shape[1])[graph.labels[known]] > 0, 0.0, -20.0)
-    edges = np.concatenate([graph.chain, graph.skip])
-    pair = np.concatenate([np.broadcast_to(p, (len(e), *p.shape)) for p, e in ((field.chain, graph.chain), (field.skip, graph.skip))])
+    mentions = graph.mentions()
+    single = np.concatenate([single, np.zeros((len(np.unique(mentions[:, 1])), single.shape[1]))])
+    edges = np.concatenate([graph.chain, mentions])
+    pair = np.concatenate([np.broadcast_to(p, (len(e), *p.shape)) for p, e in ((field.chain, graph.chain), (_half(field.skip), mentions))])
     source, sink = np.concatenate([edges, edges[:, ::-1]]).T
     pair = np.concatenate([pair, pair.transpose(0, 2, 1)])
     back = np.roll(np.arange(len(source)), -len(edges))
     messages = np.zeros((len(source), single.shape[1]))
     belief = single.copy()
-    for _ in range(PASSES):
+    for _ in range(MAX_PASSES):
         outgoing = (belief[source] - messages[back])[:, :, None] + pair
         top = outgoing.max(1, keepdims=True)
         fresh = np.log(np.exp(outgoing - top).sum(1)) + top[:, 0]
-        messages = 0.5 * messages + 0.5 * (fresh - fresh.max(1, keepdims=True))
+        change = 0.5 * (fresh - fresh.max(1, keepdims=True) - messages)
+        messages = messages + change
         belief = single.copy()
         np.add.at(belief, sink, messages)
+        if np.abs(change).max(initial=0) < SETTLED:
+            break
+    belief = belief[: len(graph.spans)]
     p = np.exp(belief - belief.max(1, keepdims=True))
     return p / p.sum(1, keepdims=True)
 

@@ -16,6 +16,7 @@ back as a space.
 
 from __future__ import annotations
 
+import heapq
 import os
 import re
 from collections.abc import Iterator
@@ -131,12 +132,15 @@ class Encoder:
     LIMIT = 400_000
     # Words whose suffixes are sorted together; bounds a worker's memory.
     AT_ONCE = 30_000
+    # Characters from which a word's pairs are kept in a heap instead of being merged along with other words'.
+    LONG_WORD = 1_000
     # No piece spans what this separates.
     WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.matcher = PieceMatcher(vocabulary)
+        self.piece_scores = dict(zip(vocabulary.pieces, vocabulary.scores.tolist()))
         lengths = np.array([len(b) for b in vocabulary.token_bytes])
         self.token_ends = np.cumsum(lengths)
         self.token_lengths = lengths
@@ -189,6 +193,13 @@ class Encoder:
 
         done = []
         score = merged_score(np.arange(len(start)))
+        sizes = np.bincount(word, minlength=len(words))
+        for long in np.flatnonzero(sizes > self.LONG_WORD):
+            own = slice(*np.searchsorted(word, [long, long + 1]))
+            merged = self._merge_long(data, start[own], end[own], score[own])
+            done.append((*merged, np.full(len(merged[0]), long)))
+        short = sizes[word] <= self.LONG_WORD
+        start, end, word, score = start[short], end[short], word[short], score[short]
         while len(start):
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             sizes = np.diff(np.append(first, len(start)))
@@ -218,6 +229,32 @@ class Encoder:
                        self.vocabulary.byte_ids[data[at]])
         return ids.astype(np.int32), np.bincount(word, weights=counts, minlength=len(words)).astype(np.int64)
 
+    def _merge_long(self, data: np.ndarray, start: np.ndarray, end: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last bytes of one word's tokens: a heap gives the best pair, so time grows with the length."""
+        base, text = int(start[0]), data[start[0] : end[-1]].tobytes()
+        first, last = (start - base).tolist(), (end - base).tolist()
+        n = len(first)
+        right, left = list(range(1, n + 1)), list(range(-1, n - 1))
+        pairs = [(-score[i], i, last[i + 1]) for i in np.flatnonzero(score[:-1] > NONE).tolist()]
+        heapq.heapify(pairs)
+        while pairs:
+            _, i, stop = heapq.heappop(pairs)
+            k = right[i]
+            # A pair is out of date once either of its symbols has merged with another.
+            if k == n or last[k] != stop or first[i] < 0:
+                continue
+            last[i], first[k], right[i] = stop, -1, right[k]
+            if right[k] < n:
+                left[right[k]] = i
+            for a in (left[i], i):
+                b = right[a] if a >= 0 else n
+                if b < n and last[b] - first[a] <= LONGEST:
+                    best = self.piece_scores.get(text[first[a] : last[b]])
+                    if best is not None:
+                        heapq.heappush(pairs, (-best, a, last[b]))
+        kept = [i for i in range(n) if first[i] >= 0]
+        return np.array([first[i] for i in kept]) + base, np.array([last[i] for i in kept]) + base
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets): text i has ids[offsets[i]:offsets[i + 1]]."""
         words = [self.WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]

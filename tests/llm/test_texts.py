@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 import sentencepiece
 
 from clickwise.llm import mixing, personal_data, pieces, secrets_scan, vector_dedup
@@ -21,6 +22,15 @@ def test_tokens_equal_the_model_and_give_back_the_text(docs, rows, no_docs):
     assert pieces.encode_texts(no_docs, pieces.read_vocabulary(MODEL)).count() == 0
 
 
+def test_tokens_of_very_long_words():
+    pick = random.Random(4)
+    texts = ["".join(pick.choices(letters, k=n)) for letters, n in (("abcdeinrst", 30_000), ("ab", 3_000), ("a", 5_000), ("éa日", 2_000), ("=-_", 4_000))]
+    encoder = pieces.Encoder(pieces.read_vocabulary(MODEL))
+    ids, offsets = encoder.encode(texts + ["short"])
+    want = sentencepiece.SentencePieceProcessor(model_file=MODEL).encode(texts + ["short"])
+    assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == want
+
+
 def test_tokens_of_odd_strings():
     pick = random.Random(3)
     texts = ["", " ", "\n\n", "a" * 700, " " * 90, "a\x00b", "日本語 東京", "x▁y"]
@@ -32,24 +42,60 @@ def test_tokens_of_odd_strings():
     assert encoder.decode(ids, offsets) == [t.replace("▁", " ") for t in texts]
 
 
-def test_secrets(spark, docs, no_docs):
+@pytest.fixture(scope="module")
+def words():
+    return secrets_scan.read_words(os.environ["TOKENIZER_DIR"])
+
+
+def test_secrets(spark, docs, no_docs, words):
     # Credentials made up for this test.
     texts = {1: 'é token = "9f3c0b7d5e2a8146cd"', 2: "AKIAABCDEFGHIJKLMN AKIASHORT", 3: "password: admin2019", 4: "pwd: vR7!kq2Zw", 5: None,
              6: "password=token: abcdefghijklmno"}
     frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    got = {r["doc_id"]: r for r in secrets_scan.find_secrets(frame).collect()}
+    got = {r["doc_id"]: r for r in secrets_scan.find_secrets(frame, words).collect()}
     assert got[1]["spans"] == "assign:2:29,hex:11:29,password:11:29"
     assert got[2]["spans"] == "access:0:18"
     assert got[3]["spans"] == "" and got[4]["spans"] == "password:5:14"
     assert got[5]["spans"] == "" and (got[5]["n_assign"], got[5]["n_hex"]) == (0, 0)
     assert got[6]["n_assign"] == 0
-    assert secrets_scan.find_secrets(docs).count() == docs.count() and secrets_scan.find_secrets(no_docs).count() == 0
+    assert secrets_scan.find_secrets(docs, words).count() == docs.count()
+    assert secrets_scan.find_secrets(no_docs, words).count() == 0
 
 
-def test_guess_cost_takes_the_cheapest_way():
-    assert secrets_scan.guess_cost("password") < 1 and secrets_scan.guess_cost("qwertyuiop") < 4
-    assert secrets_scan.guess_cost("aaaaaaaaaaaa") < 4 and secrets_scan.guess_cost("admin2019-05-01") < 6
-    assert secrets_scan.guess_cost("x7Kp2mQz9") > 12
+def test_ordinary_values_are_no_secrets_and_random_ones_are(words):
+    # Credentials made up for this test.
+    costs = secrets_scan.GuessCosts(words)
+    plain = ["required", "yesterday", "happiness.", "Monkey2019", "admin2019-05-01", "p@ssw0rd", "x" * 80, "qwertyuiopoiuytrewqwertyuiopoiuytrewq", "pass" + "s" * 3000, "İİİİİİİ"]
+    assert [v for v in plain if secrets_scan.costly_values(f"password: {v}", costs)] == []
+    random_ = ["vR7!kq2Zw", "x7Kp2mQz9", "9f3c0b7d5e2a", "a" * 90 + "vR7!kq2Zw"]
+    assert [v for v in random_ if not secrets_scan.costly_values(f"password: {v}", costs)] == []
+
+
+def test_guess_cost_is_the_least_of_all_splits():
+    words = {"pass": 1.0, "sun": 1.5, "ass": 0.5}
+    costs = secrets_scan.GuessCosts(words)
+
+    def part(value):
+        """A part taken as one pattern."""
+        low, found = value.lower(), []
+        plain = low.translate(str.maketrans("@4310$5", "aaeioss"))
+        if len(value) > 1 and (low in words or plain in words):
+            found.append((words[low] if low in words else words[plain] + 0.7) + 0.5 * (low != value))
+        if len(value) >= 3 and len(set(value)) == 1:
+            found.append(np.log10(95 * len(value)))
+        rows = [r[::d] for r in ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm") for d in (1, -1)]
+        if len(value) >= 3 and all(any(low[i : i + 2] in r for r in rows) for i in range(len(low) - 1)):
+            found.append(np.log10(72 * len(value)))
+        return 0.3 + min(found, default=np.inf)
+
+    pick = random.Random(2)
+    for _ in range(300):
+        value = "".join(pick.choices(["pass", "Sun", "s", "s", "a", "sss", "qwe", "r", "x", "P4ss", "asd"], k=pick.randint(1, 6)))
+        alphabet = 26 * any(map(str.islower, value)) + 26 * any(map(str.isupper, value)) + 10 * any(map(str.isdigit, value))
+        best = [0.0]
+        for end in range(1, len(value) + 1):
+            best.append(min([best[-1] + np.log10(alphabet)] + [best[i] + part(value[i:end]) for i in range(end)]))
+        assert abs(costs.cost(value) - best[-1]) < 1e-9, value
 
 
 def test_personal_data(spark, docs, no_docs):
@@ -65,6 +111,19 @@ def test_personal_data(spark, docs, no_docs):
     assert personal_data.find_personal_data(docs).count() == docs.count() and personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_labels_reach_every_mention_of_a_word():
+    # Numbers made up for this test: one mention has a known shape, and the others stand far apart.
+    field = personal_data.Field(np.zeros((len(personal_data.features("0")), 5)), np.zeros((5, 5)), 3 * np.eye(5))
+    words = ["4111111111111111", *(str(i) for i in range(50)), "4111-1111-1111-1111"] + [w for i in range(40) for w in (f"x{i}", "4111.1111.1111.1111")]
+    text = " , ".join(words)
+    graph = personal_data.build_graph([text], [[(0, 2, 16)]])
+    p = personal_data.marginals(graph, field)
+    like = [i for i, (_, start, end) in enumerate(graph.spans) if text[start:end].startswith("4111")]
+    assert len(like) == 42 and (p[like].argmax(1) == 3).all() and (p[like, 3] > 0.8).all()
+    others = np.setdiff1d(np.arange(len(p)), like)
+    assert np.allclose(p[others], 0.2, atol=0.01)
+
+
 def test_vectors_match_all_pairs(spark):
     random_ = np.random.default_rng(5)
     base = random_.normal(size=(40, 24))
