@@ -7,9 +7,10 @@ the first filled bin of its own random order (optimal densification).  Bands of
 
 Documents with equal sets are one node.  In each bucket every node is compared
 with one hub only, so a bucket of n nodes gives n - 1 pairs.  Pairs are confirmed
-on the full sets.  While a bucket still holds nodes of different components, it
-gets another round with another hub, until a round links nothing more.  In the buckets that
-are still mixed then, all members are compared, block against block in separate tasks.
+on the full sets.  While some bucket of different components is too large for one task,
+all mixed buckets get another round with another hub, until a round links nothing more.  In the buckets
+that are still mixed then, all members are compared, block against block in separate tasks.
+Alike documents meet in many buckets, so buckets with the same smallest node are compared as one.
 
 A pair at a threshold of 85 percent misses all bands with a probability of about 4e-7, at 80 percent 5e-5.
 
@@ -197,9 +198,15 @@ def _block_links(percent: int):
     return run
 
 
+def _fit_one_task(members: DataFrame) -> bool:
+    """Whether each bucket is small enough to be compared in one task."""
+    large = (F.count("*") > BLOCK) | (F.sum("size") * 8 > BLOCK_BYTES)
+    return not members.groupBy("band").agg(large.alias("large")).filter("large").limit(1).count()
+
+
 def _remaining_links(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) within mixed buckets whose ``members`` have been compared with their hub only."""
-    rest = members.filter("node != hub").select("band", "node", "component", "size")
+    """Links (a, b) between the ``members`` of mixed buckets."""
+    rest = members.select(F.col("least_node").alias("band"), "node", "component", "size").distinct()
     mixed = rest.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"),
                                      F.sum("size").alias("elements"))
     blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("elements") * 8 / BLOCK_BYTES)).cast("int")
@@ -214,12 +221,12 @@ def _remaining_links(sets: DataFrame, members: DataFrame, percent: int) -> DataF
 
 def _mixed_buckets(members: DataFrame, turn: int) -> DataFrame:
     """Members (band, node, size, component) of the buckets that hold several components, each with its bucket's hub."""
-    # The first hub is the smallest node, the same in most buckets; later, each bucket picks another by a hash.
-    rank = F.col("node") if turn == 0 else F.xxhash64("node", "band", F.lit(turn))
+    # The first hub is the smallest node, later ones have the smallest hash: the same in most buckets that share nodes.
+    rank = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
     hubs = members.groupBy("band").agg(
         F.min_by(F.struct("node", "component", "size"), rank).alias("hub"),
-        F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    hubs = hubs.select("band", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"),
+        F.min("node").alias("least_node"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    hubs = hubs.select("band", "least_node", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"),
                        F.col("hub.size").alias("hub_size"))
     return members.join(hubs.hint("merge"), "band")
 
@@ -250,20 +257,25 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # Tables of a round go when the next one has its own.
     sets = _full_sets(docs, members.select("node").distinct())
     links = [_repeated_ids(sketches, nodes)]
-    components, found, turn = connected_components(links[0]), True, 0
-    while found:
+    components, turn = connected_components(links[0]), 0
+    while True:
         # Buckets of one component are settled and leave.
         before, members = members, stored(_mixed_buckets(_placed(members.select("band", "node", "size"), components), turn), "members")
+        if turn and _fit_one_task(members):
+            discard(before)
+            rest = members
+            break
         # Sets of too different sizes can't be alike and needn't travel.
         near = 100 * F.least("size", "hub_size") >= percent * F.greatest("size", "hub_size")
         pairs = stored(members.filter(near & (F.col("component") != F.col("hub_component"))).select("node", "hub").distinct(), "pairs")
         links.append(stored(_confirm(sets, pairs, percent), "links"))
         discard(before, pairs)
-        found = bool(links[-1].limit(1).count())
-        if found:
-            components = _joined(components, links)
+        if not links[-1].limit(1).count():
+            rest = members.filter("node != hub")
+            break
+        components = _joined(components, links)
         turn += 1
-    links.append(stored(_remaining_links(sets, members, percent), "links"))
+    links.append(stored(_remaining_links(sets, rest, percent), "links"))
     if links[-1].limit(1).count():
         components = _joined(components, links)
     discard(members, sets, *links)

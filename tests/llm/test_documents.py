@@ -107,6 +107,17 @@ def test_texts_link_that_resemble_no_hub_of_their_bucket(spark, monkeypatch):
     assert got == {k: k // 2 * 2 if k > 9 else k for k in range(30)}
 
 
+def test_buckets_with_the_same_documents_are_compared_once(spark, monkeypatch):
+    def rows_met(percent):
+        return lambda batches: (pa.RecordBatch.from_arrays([b["node"], b["node"]], names=["a", "b"]) for b in batches)
+
+    monkeypatch.setattr(near_dedup, "_block_links", rows_met)
+    sets = spark.createDataFrame([(node, b"12345678") for node in range(6)], "node long, elements binary")
+    members = spark.createDataFrame([(band, 0, node, node, 1) for band in range(5) for node in range(6)],
+                                    "band long, least_node long, node long, component long, size long")
+    assert near_dedup._remaining_links(sets, members, 85).count() == 6
+
+
 def test_a_corpus_keeps_one_of_texts_that_are_four_fifths_alike(spark):
     words = [f"w{i}" for i in range(104)]
     # 100 runs of five words; the other text has 90 of them and 10 of its own, so 90 of 110 are shared.
