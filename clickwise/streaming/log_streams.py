@@ -25,15 +25,19 @@ from clickwise.sources.tables import SRC_FILE, SRC_ROW, USER
 CHANNELS = (0, 1, 2)
 
 
-def log_stream(spark: SparkSession, data_dir: str, table: str = "log_train", files_per_trigger: int = 1) -> DataFrame:
+# Each micro-batch commits the state of every shuffle partition, so small files are read together up to this size.
+BATCH_BYTES = 512 << 20
+
+
+def log_stream(spark: SparkSession, data_dir: str, table: str = "log_train", bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """The raw rows of ``<data_dir>/<table>.parquet`` as a file stream.
 
-    A folder of part files streams file by file; a single file streams from
-    its parent folder through a file-name filter.
+    A folder of part files streams in micro-batches of ``bytes_per_trigger``, or one file if
+    that is larger; a single file streams from its parent folder through a file-name filter.
     """
     path = f"{data_dir.rstrip('/')}/{table}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger)
     if is_local_path(path) and os.path.isfile(path.replace("file:", "", 1)):
         return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
     return reader.parquet(path)

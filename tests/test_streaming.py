@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickwise.operators.clicks import parse_log, valid_clicks
+from clickwise.session import work_path
 from clickwise.streaming import log_streams
 
 
@@ -94,3 +95,20 @@ def test_stream_gap_stats_equals_batch(spark, name):
         for col in ("gap_mean", "gap_std", "gap_min", "gap_max"):
             a, b = g[user][col], row[col]
             assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b)), (user, col)
+
+
+@pytest.fixture(scope="module")
+def log_of_files(spark, data_dir, tmp_path_factory):
+    """A folder whose training log has six small files."""
+    folder = str(tmp_path_factory.mktemp("files"))
+    spark.read.parquet(f"{data_dir}/log_train.parquet").repartition(6).write.parquet(f"{folder}/log_train.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job, name", [
+    ("stream_channel_counts", "channel_counts"),
+])
+def test_small_files_are_streamed_together(spark, log_of_files, job, name):
+    getattr(log_streams, job)(spark, log_of_files, run_id="small-files")
+    reads = work_path(spark, "streams", name, "small-files", "checkpoint", "sources", "0").removeprefix("file://")
+    assert [f for f in os.listdir(reads) if not f.startswith(".")] == ["0"]
