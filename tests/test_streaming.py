@@ -109,6 +109,7 @@ def log_of_files(spark, data_dir, tmp_path_factory):
     ("stream_channel_counts", "channel_counts"),
     ("stream_gap_stats", "gap_runs"),
     ("stream_hourly_clicks_watermarked", "hourly"),
+    ("stream_user_activity", "user_activity"),
 ])
 def test_small_files_are_streamed_together(spark, log_of_files, job, name):
     getattr(log_streams, job)(spark, log_of_files, run_id="small-files")
