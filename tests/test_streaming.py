@@ -107,6 +107,7 @@ def log_of_files(spark, data_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("job, name", [
     ("stream_channel_counts", "channel_counts"),
+    ("stream_daily_counts", "daily_counts"),
     ("stream_gap_stats", "gap_runs"),
     ("stream_hourly_clicks_watermarked", "hourly"),
     ("stream_user_activity", "user_activity"),
