@@ -106,6 +106,7 @@ def log_of_files(spark, data_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job, name", [
+    ("stream_parse_click_log", "parse"),
     ("stream_channel_counts", "channel_counts"),
     ("stream_daily_counts", "daily_counts"),
     ("stream_gap_stats", "gap_runs"),
