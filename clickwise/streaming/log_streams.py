@@ -75,10 +75,11 @@ def channel_updates(clicks: DataFrame, channels=CHANNELS) -> DataFrame:
 
 def week_updates(clicks: DataFrame, weeks=(1, 2, 3, 4)) -> DataFrame:
     """Per user with a click inside the four weeks: clicks in each week, 0 when none."""
-    inside = clicks.withColumn("week", week_of("day")).filter(F.col("week").isNotNull())
-    return inside.groupBy(USER).agg(*[
+    counts = clicks.withColumn("week", week_of("day")).groupBy(USER).agg(*[
         F.sum(F.when(F.col("week") == w, 1).otherwise(0)).cast("bigint").alias(f"p{w}_count") for w in weeks
     ])
+    # Users are left out after counting: a filter on the week before it would parse each row several times.
+    return counts.filter(F.greatest(*[f"p{w}_count" for w in weeks]) > 0)
 
 
 def user_day_updates(clicks: DataFrame) -> DataFrame:

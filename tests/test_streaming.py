@@ -97,6 +97,11 @@ def test_stream_gap_stats_equals_batch(spark, name):
             assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(b)), (user, col)
 
 
+def test_users_without_a_click_in_the_weeks_have_no_week_counts(spark):
+    clicks = spark.createDataFrame([(1, 2), (2, 3), (2, 4), (2, 31)], "usrid long, day int")
+    assert _rows(log_streams.week_updates(clicks), "usrid") == [(2, 1, 0, 0, 1)]
+
+
 @pytest.fixture(scope="module")
 def log_of_files(spark, data_dir, tmp_path_factory):
     """A folder whose training log has six small files."""
@@ -112,6 +117,7 @@ def log_of_files(spark, data_dir, tmp_path_factory):
     ("stream_gap_stats", "gap_runs"),
     ("stream_hourly_clicks_watermarked", "hourly"),
     ("stream_user_activity", "user_activity"),
+    ("stream_week_counts", "week_counts"),
 ])
 def test_small_files_are_streamed_together(spark, log_of_files, job, name):
     getattr(log_streams, job)(spark, log_of_files, run_id="small-files")
