@@ -17,8 +17,8 @@ from multiprocessing.pool import ThreadPool
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
+from pyspark import SparkContext, StorageLevel, inheritable_thread_target
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GBTRegressor
@@ -115,9 +115,21 @@ def fit_boosted(train: DataFrame, valid: DataFrame, label: str, params: BoostPar
         if best + params.patience <= rounds or rounds == params.max_rounds:
             break
         rounds = min(params.max_rounds, rounds * 2)
-    if best < rounds:
-        model = _estimator(kind, params, label, best).fit(train)
-    return model, best, losses
+    return first_rounds(model, best), best, losses
+
+
+def first_rounds(model, rounds: int):
+    """The boosted model as it was after its first ``rounds`` rounds, without another fit."""
+    java, gateway = model._java_obj, SparkContext._gateway
+    tree = gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
+    trees, weights = (gateway.new_array(kind, rounds) for kind in (tree, gateway.jvm.double))
+    for i, (t, w) in enumerate(zip(java.trees()[:rounds], model.treeWeights)):
+        trees[i], weights[i] = t, w
+    sizes = [java.numFeatures()] + ([java.numClasses()] if isinstance(model, GBTClassificationModel) else [])
+    ml = gateway.jvm.org.apache.spark.ml
+    made = ml.classification.GBTClassificationModel if len(sizes) > 1 else ml.regression.GBTRegressionModel
+    kept = made(java.uid(), trees, weights, *sizes)
+    return model._copyValues(type(model)(kept), {model.maxIter: rounds})
 
 
 def fit_together(spark: SparkSession, fits: list[Callable]) -> list:

@@ -34,6 +34,25 @@ def test_training_stops_by_patience_and_keeps_the_best_round(noisy, metric):
     assert losses[best - 1] == min(losses[:best + PARAMS.patience])
 
 
+@pytest.mark.parametrize("kind", ["classifier", "regressor"])
+def test_first_rounds_equal_a_shorter_fit(noisy, kind, tmp_path):
+    long, short = (learn._estimator(kind, PARAMS, "flag", n).fit(noisy) for n in (8, 5))
+    cut = learn.first_rounds(long, 5)
+    cut.save(f"file://{tmp_path}/model")
+    for model in (cut, type(cut).load(f"file://{tmp_path}/model")):
+        assert model.toDebugString.split("\n", 1)[1] == short.toDebugString.split("\n", 1)[1]
+        assert model.treeWeights == short.treeWeights and model.getMaxIter() == 5
+        assert model.numFeatures == short.numFeatures and model.featureImportances == short.featureImportances
+        assert model.transform(noisy).select("usrid", "prediction").collect() == short.transform(noisy).select("usrid", "prediction").collect()
+
+
+def test_training_fits_once_for_each_number_of_rounds(noisy, monkeypatch):
+    fits, estimator = [], learn._estimator
+    monkeypatch.setattr(learn, "_estimator", lambda *args: fits.append(args[-1]) or estimator(*args))
+    _, best, losses = learn.fit_boosted(noisy.filter("NOT is_holdout"), noisy.filter("is_holdout"), "flag", PARAMS)
+    assert best < len(losses) == fits[-1] and fits == sorted(set(fits))
+
+
 def test_last_staged_margin_is_the_models_own(noisy):
     model = learn._estimator("classifier", PARAMS, "flag", 5).fit(noisy)
     rows = learn.staged_margins(model, noisy).select("usrid", "margins").join(
