@@ -30,7 +30,7 @@ def _decimal_digits() -> tuple[str, str]:
 UNICODE_DIGITS, UNICODE_DIGIT_VALUES = _decimal_digits()
 
 PATH_SEPARATOR = "-"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+TIME_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _TRIM = r"(?U)^\s+|\s+$"
 _FIXED_OFFSET = re.compile(r"^(?:UTC|GMT)?([+-])(\d{1,2}):?(\d{2})?$")
 
@@ -80,14 +80,11 @@ def path_category(path: Column | str) -> Column:
 def wall_clock(text: Column | str) -> Column:
     """Wall-clock TIMESTAMP_NTZ of exact ``yyyy-MM-dd HH:mm:ss`` text, else NULL.
 
-    The date must exist (no 30 February, no month 0) and nothing may stand
-    before or after the text.  One pattern check, then fixed-position fields.
+    The date must exist (no 30 February, no month 0, no year 0) and nothing may stand
+    before or after the text.  The pattern fixes the form, and the cast checks the fields.
     """
     t = _c(text)
-    y, mo, d, h, mi, s = (F.substring(t, pos, n).cast("int")
-                          for pos, n in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)))
-    ok = t.rlike(TIME_PATTERN) & (y >= 1) & (s < 60)
-    return F.when(ok, F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+    return F.when(t.rlike(TIME_PATTERN), t.try_cast("timestamp_ntz"))
 
 
 def zone_offset_seconds(zone: str) -> int | None:

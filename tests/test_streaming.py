@@ -123,3 +123,12 @@ def test_small_files_are_streamed_together(spark, log_of_files, job, name):
     getattr(log_streams, job)(spark, log_of_files, run_id="small-files")
     reads = work_path(spark, "streams", name, "small-files", "checkpoint", "sources", "0").removeprefix("file://")
     assert [f for f in os.listdir(reads) if not f.startswith(".")] == ["0"]
+
+
+def test_stream_parse_caches_no_rows(spark, data_dir, monkeypatch):
+    cached = []
+    kind = type(spark.range(1))
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda df, *level: cached.append(df) or persist(df, *level))
+    log_streams.stream_parse_click_log(spark, data_dir)
+    assert not cached
