@@ -8,11 +8,16 @@ folder per batch id.  Rewriting a batch after a restart replaces that folder,
 so a replayed batch is written exactly once; the current result is the latest
 row per key over all batch folders.  No watermark is set, so late rows update
 their key like any other row.
+
+Keys that grow with the log itself (user and date, user and second) would fill the
+executors' memory as streaming state.  Their totals lie in the batch folders alone: each
+micro-batch writes what it adds, and the result sums the folders.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -106,6 +111,23 @@ def run_update_stream(updates: DataFrame, table_path: str, checkpoint: str) -> N
     query.awaitTermination()
 
 
+def run_partial_stream(clicks: DataFrame, totals: Callable[[DataFrame], DataFrame], table_path: str, checkpoint: str) -> None:
+    """Drain the source, writing each micro-batch's own ``totals`` under ``table_path/batch=<id>``.
+
+    A replayed batch replaces its folder, so the sum over all folders counts each click once."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        totals(batch).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+
+    query = (
+        clicks.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(write_batch)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
 def latest_per_key(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
     """The newest row per key over all batch folders of an update table."""
     rows = spark.read.parquet(table_path)
@@ -122,6 +144,16 @@ def _run(spark: SparkSession, data_dir: str, name: str, build, keys: list[str],
     return latest_per_key(spark, table, keys)
 
 
+def _run_partial(spark: SparkSession, data_dir: str, name: str, totals: Callable[[DataFrame], DataFrame],
+                 run_id: str | None = None) -> DataFrame:
+    """The click totals that every micro-batch added, one row per batch and key."""
+    run_id = run_id or new_run_id()
+    table = work_path(spark, "streams", name, run_id, "table")
+    checkpoint = work_path(spark, "streams", name, run_id, "checkpoint")
+    run_partial_stream(log_stream(spark, data_dir), lambda raw: totals(parsed_stream(raw)), table, checkpoint)
+    return spark.read.parquet(table).drop("batch")
+
+
 def stream_user_activity(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Per user with a valid click: count, latest epoch, first and last day, from the streamed training log."""
     out = _run(spark, data_dir, "user_activity", activity_updates, [USER], run_id)
@@ -137,10 +169,11 @@ def stream_channel_counts(spark: SparkSession, data_dir: str, run_id: str | None
 def stream_daily_counts(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
     """Per calendar date: valid clicks and distinct users, from the streamed training log.
 
-    The stream keeps (date, user) click totals; distinct users per date are the
+    The stream writes (date, user) click totals; distinct users per date are the
     number of (date, user) keys, counted when the result is read.
     """
-    per_user = _run(spark, data_dir, "daily_counts", user_day_updates, ["event_date", USER], run_id)
+    added = _run_partial(spark, data_dir, "daily_counts", user_day_updates, run_id)
+    per_user = added.groupBy("event_date", USER).agg(F.sum("clicks").alias("clicks"))
     return per_user.groupBy("event_date").agg(
         F.sum("clicks").cast("bigint").alias("clicks"), F.count(F.lit(1)).alias("users"))
 

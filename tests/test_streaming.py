@@ -125,6 +125,21 @@ def test_small_files_are_streamed_together(spark, log_of_files, job, name):
     assert [f for f in os.listdir(reads) if not f.startswith(".")] == ["0"]
 
 
+@pytest.mark.parametrize("job, name", [("stream_daily_counts", "daily_counts")])
+def test_keys_that_grow_with_the_log_are_no_streaming_state(spark, data_dir, job, name):
+    getattr(log_streams, job)(spark, data_dir, run_id="no-state")
+    checkpoint = work_path(spark, "streams", name, "no-state", "checkpoint").removeprefix("file://")
+    assert os.path.exists(f"{checkpoint}/commits/0") and not os.path.exists(f"{checkpoint}/state")
+
+
+def test_totals_of_several_batches_are_summed(spark, log_of_files, monkeypatch):
+    want = _rows(log_streams.stream_gap_stats(spark, log_of_files), "usrid"), _rows(log_streams.stream_daily_counts(spark, log_of_files), "event_date")
+    stream = log_streams.log_stream
+    monkeypatch.setattr(log_streams, "log_stream", lambda spark, folder: stream(spark, folder, bytes_per_trigger=1))
+    assert _rows(log_streams.stream_gap_stats(spark, log_of_files), "usrid") == want[0]
+    assert _rows(log_streams.stream_daily_counts(spark, log_of_files), "event_date") == want[1]
+
+
 def test_stream_parse_caches_no_rows(spark, data_dir, monkeypatch):
     cached = []
     kind = type(spark.range(1))
