@@ -263,10 +263,12 @@ def stream_gap_stats(spark: SparkSession, data_dir: str, run_id: str | None = No
     """Per user with a valid click: mean, sample deviation, min and max gap between
     consecutive clicks, from the streamed training log.
 
-    The stream keeps click counts per (user, second), so a late click that falls
+    The stream writes click counts per (user, second), so a late click that falls
     between two earlier ones lands in its own run; the gaps are taken in epoch
     order when the result is read, exactly as the batch statistics do.
     """
-    runs = _run(spark, data_dir, "gap_runs", second_updates, [USER, "epoch"], run_id)
+    added = _run_partial(spark, data_dir, "gap_runs", second_updates, run_id)
+    # Dealt by user once, for the sums as well as for the order of each user's seconds.
+    runs = added.repartition(USER).groupBy(USER, "epoch").agg(F.sum("clicks").alias("clicks"))
     ordered = runs.withColumn("next_epoch", F.lead("epoch").over(Window.partitionBy(USER).orderBy("epoch")))
     return gap_stats_from_runs(ordered)

@@ -125,7 +125,7 @@ def test_small_files_are_streamed_together(spark, log_of_files, job, name):
     assert [f for f in os.listdir(reads) if not f.startswith(".")] == ["0"]
 
 
-@pytest.mark.parametrize("job, name", [("stream_daily_counts", "daily_counts")])
+@pytest.mark.parametrize("job, name", [("stream_daily_counts", "daily_counts"), ("stream_gap_stats", "gap_runs")])
 def test_keys_that_grow_with_the_log_are_no_streaming_state(spark, data_dir, job, name):
     getattr(log_streams, job)(spark, data_dir, run_id="no-state")
     checkpoint = work_path(spark, "streams", name, "no-state", "checkpoint").removeprefix("file://")
