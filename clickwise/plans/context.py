@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable
 from functools import cached_property
 
@@ -15,6 +16,9 @@ from clickwise.session import work_path
 from clickwise.sources.tables import INPUT_TABLES, LOG_TABLES, SRC_FILE, SRC_ROW, USER, inputs_version, load_inputs
 from clickwise.sources.versions import newest, publish
 
+# Rows of the log that one task sorts: about 100 MB in memory.
+ROWS_PER_RANGE = 250_000
+
 
 class JobContext:
     """Inputs of one data folder with lazily built, shared intermediate frames."""
@@ -33,11 +37,13 @@ class JobContext:
         Its rows are sorted by user and time over ranges that cut very active users too, so a
         task counts most users whole before anything is shuffled.  Invalid rows lie in a folder of
         their own (``is_valid=false``) with their reasons, and jobs on valid clicks don't read it.
+        The number of ranges grows with the log, so that a task sorts its rows in memory at any size.
         """
         def parse() -> DataFrame:
             order = (USER, "occ_tim", SRC_FILE, SRC_ROW)
-            log = union_logs(self.inputs.log_train, self.inputs.log_test).repartitionByRange(*order)
-            return parse_log(log, self.zone).sortWithinPartitions("is_valid", *order)
+            log = union_logs(self.inputs.log_train, self.inputs.log_test)
+            ranges = math.ceil(log.count() / ROWS_PER_RANGE) or 1
+            return parse_log(log.repartitionByRange(ranges, *order), self.zone).sortWithinPartitions("is_valid", *order)
 
         log = self.stored("parsed_log", parse, LOG_TABLES, partition_by="is_valid")
         return log.withColumn("is_valid", F.col("is_valid").cast("boolean"))
