@@ -11,8 +11,9 @@ from __future__ import annotations
 import logging
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
@@ -20,10 +21,10 @@ import pandas as pd
 from pyspark import SparkContext, StorageLevel, inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import GBTRegressor
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -213,27 +214,93 @@ def minmax_apply(df: DataFrame, mins: list[float], maxs: list[float], array_col:
 
 # --- neural network ------------------------------------------------------------
 
+# Rows of one step of gradient descent.
+BATCH_ROWS = 128
+
+
+def _batches(rows: Iterator[Row]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(inputs, labels) of ``BATCH_ROWS`` rows each, from rows of a vector and a label."""
+    while batch := list(islice(rows, BATCH_ROWS)):
+        yield np.array([r[0].toArray() for r in batch], dtype="float32"), np.array([r[1] for r in batch], dtype=int)
+
+
+def _layers(weights: np.ndarray, inputs: int, hidden: int) -> list[np.ndarray]:
+    """Views of the weights and biases of both layers, in the order that MLlib's network keeps them."""
+    w1, b1, w2, b2 = np.split(weights, np.cumsum([inputs * hidden, hidden, hidden * 2]))
+    return [w1.reshape(inputs, hidden), b1, w2.reshape(hidden, 2), b2]
+
+
+def _forward(layers: list[np.ndarray], x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Outputs of the hidden units (sigmoid) and probabilities of both classes (softmax)."""
+    w1, b1, w2, b2 = layers
+    units = 1 / (1 + np.exp(-np.clip(x @ w1 + b1, -30, 30)))
+    out = units @ w2 + b2
+    odds = np.exp(out - out.max(axis=1, keepdims=True))
+    return units, odds / odds.sum(axis=1, keepdims=True)
+
+
+def mlp_gradient(weights: np.ndarray, x: np.ndarray, y: np.ndarray, hidden: int) -> np.ndarray:
+    """Gradient of the mean log loss of a batch."""
+    layers = _layers(weights, x.shape[1], hidden)
+    units, error = _forward(layers, x)
+    error[np.arange(len(y)), y] -= 1
+    error /= len(y)
+    back = error @ layers[2].T * units * (1 - units)
+    return np.concatenate([(x.T @ back).ravel(), back.sum(axis=0), (units.T @ error).ravel(), error.sum(axis=0)])
+
+
 def fit_mlp(train: DataFrame, valid: DataFrame, label: str, inputs: int, hidden: int = 512,
-            epoch_iters: int = 10, max_epochs: int = 2000, patience: int = 5, seed: int = 1729):
-    """One hidden layer (sigmoid) and a two-class softmax output, trained in
-    chunks of L-BFGS iterations; each chunk resumes from the previous weights
-    and training stops after ``patience`` chunks without lower validation log
-    loss.  Returns (best model, epochs kept, validation losses)."""
-    layers = [inputs, hidden, 2]
-    best, best_loss, best_epoch, losses, weights = None, math.inf, 0, [], None
-    for epoch in range(1, max_epochs + 1):
-        est = MultilayerPerceptronClassifier(featuresCol=VEC, labelCol=label, layers=layers, maxIter=epoch_iters,
-                                             seed=seed, blockSize=128)
-        if weights is not None:
-            est.setInitialWeights(weights)
-        model = est.fit(train)
-        weights = model.weights
-        p = F.greatest(F.least(vector_to_array("probability")[1], F.lit(1 - 1e-12)), F.lit(1e-12))
-        loss = model.transform(valid).select(
-            F.avg(-(F.col(label) * F.log(p) + (1 - F.col(label)) * F.log(1 - p))).alias("l")).first()["l"]
-        losses.append(float(loss))
-        if loss < best_loss:
-            best, best_loss, best_epoch = model, loss, epoch
-        elif epoch - best_epoch >= patience:
-            break
-    return best, best_epoch, losses
+            max_epochs: int = 2000, patience: int = 5, seed: int = 1729, rate: float = 0.001):
+    """One hidden layer (sigmoid) and a two-class softmax output, trained by mini-batches.
+
+    In each epoch every task takes Adam steps over its own rows, from the same weights; their mean, weighted by rows,
+    starts the next epoch.  So an epoch is one pass over the rows, whatever their number, and only weights travel.
+    Training stops after ``patience`` epochs without lower validation log loss.
+    Returns (best model, epochs kept, validation losses)."""
+    context = train.sparkSession.sparkContext
+    packed, held = (df.select(VEC, label).rdd.mapPartitions(_batches).persist(StorageLevel.MEMORY_AND_DISK) for df in (train, valid))
+
+    def descend(start: np.ndarray, batches: Iterator) -> Iterator[tuple[np.ndarray, int]]:
+        weights, mean, square, rows = start.copy(), np.zeros_like(start), np.zeros_like(start), 0
+        for step, (x, y) in enumerate(batches, start=1):
+            slope = mlp_gradient(weights, x, y, hidden)
+            mean += 0.1 * (slope - mean)
+            square += 0.001 * (slope * slope - square)
+            weights -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+            rows += len(y)
+        if rows:
+            yield weights * rows, rows
+
+    def loss(weights: np.ndarray, batch: tuple[np.ndarray, np.ndarray]) -> tuple[float, int]:
+        x, y = batch
+        chance = _forward(_layers(weights, inputs, hidden), x)[1][np.arange(len(y)), y]
+        return float(-np.log(np.maximum(chance, 1e-12)).sum()), len(y)
+
+    def added(a: tuple, b: tuple) -> tuple:
+        return a[0] + b[0], a[1] + b[1]
+
+    random = np.random.default_rng(seed)
+    limits = np.repeat([math.sqrt(6 / (inputs + hidden)), 0, math.sqrt(6 / (hidden + 2)), 0], [inputs * hidden, hidden, hidden * 2, 2])
+    weights = (random.uniform(-1, 1, len(limits)) * limits).astype("float32")
+    best, best_loss, best_epoch, losses = weights, math.inf, 0, []
+    try:
+        for epoch in range(1, max_epochs + 1):
+            shared = context.broadcast(weights)
+            total, rows = packed.mapPartitions(lambda batches, at=shared: descend(at.value, batches)).treeReduce(added)
+            shared.unpersist()
+            weights = (total / rows).astype("float32")
+            shared = context.broadcast(weights)
+            total, rows = held.map(lambda batch, at=shared: loss(at.value, batch)).treeReduce(added)
+            shared.unpersist()
+            losses.append(total / rows)
+            if losses[-1] < best_loss:
+                best, best_loss, best_epoch = weights, losses[-1], epoch
+            elif epoch - best_epoch >= patience:
+                break
+    finally:
+        packed.unpersist()
+        held.unpersist()
+    # No iteration: the estimator only wraps the weights in its model.
+    wrap = MultilayerPerceptronClassifier(featuresCol=VEC, labelCol=label, layers=[inputs, hidden, 2], maxIter=0,
+                                          initialWeights=Vectors.dense(best.astype(float)))
+    return wrap.fit(train.limit(1)), best_epoch, losses

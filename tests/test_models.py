@@ -1,5 +1,6 @@
 """Early stopping, staged margins and forecasts on small generated rows."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +71,23 @@ def test_forecast_inputs_shift_by_one_week(spark):
     assert list(one["next_vec"]) == [0.5, 2, 3, 4, -1, -1, 6, 7, 8, -1, -1, 10, 11, 12, -1, -1]
     assert (one["count"], one["share"], one["max_repeat"], one["last_count"]) == (4, 8, 12, 3)
     assert not any(two["vec"]) and two["count"] == 0
+
+
+def test_network_gradient_is_the_slope_of_the_loss():
+    random = np.random.default_rng(1)
+    x, y, weights = random.random((5, 3)), np.array([0, 1, 1, 0, 1]), random.normal(size=3 * 4 + 4 + 4 * 2 + 2)
+
+    def loss(w):
+        return -np.log(learn._forward(learn._layers(w, 3, 4), x)[1][np.arange(5), y]).mean()
+
+    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-5 for step in np.eye(len(weights)) * 1e-5]
+    assert np.allclose(slopes, learn.mlp_gradient(weights, x, y, 4), atol=1e-7)
+
+
+def test_network_keeps_the_epoch_with_the_smallest_loss(noisy):
+    held = noisy.filter("is_holdout")
+    model, best, losses = learn.fit_mlp(noisy.filter("NOT is_holdout").repartition(3), held, "flag", 2, hidden=8, patience=3, rate=0.1)
+    assert losses[best - 1] == min(losses) and len(losses) == best + 3
+    chance = F.element_at(learn.vector_to_array("probability"), F.col("flag") + 1)
+    assert abs(model.transform(held).select(F.avg(-F.log(chance))).first()[0] - losses[best - 1]) < 1e-5
+    assert losses[best - 1] < 0.65
