@@ -84,7 +84,8 @@ class JobContext:
     def publish(self, name: str, df: DataFrame, tables: tuple[str, ...] = INPUT_TABLES,
                 partition_by: str | None = None) -> DataFrame:
         """Write ``df`` as the newest version of table ``name`` and read it back, cutting the lineage."""
-        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        writer = df.write.option("compression", "zstd")
+        writer = writer.partitionBy(partition_by) if partition_by else writer
         return self.spark.read.parquet(publish(self.spark, self.path(name, tables), writer.parquet))
 
     def stored(self, name: str, build: Callable[[], DataFrame], tables: tuple[str, ...] = INPUT_TABLES,

@@ -16,3 +16,8 @@ def test_ranges_grow_with_the_log(spark, data_dir, tmp_path, monkeypatch):
     assert log.count() == rows
     sizes = [r["count"] for r in log.groupBy("_metadata.file_path").count().collect()]
     assert len(sizes) >= 40 and max(sizes) < 4 * math.ceil(rows / 40)
+
+
+def test_stored_tables_are_packed_tightly(spark, data_dir):
+    files = context.JobContext(spark, data_dir).parsed.inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
