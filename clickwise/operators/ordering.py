@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.sources.tables import SRC_FILE, SRC_ROW, USER
+from clickwise.sources.tables import RANGE, SRC_FILE, SRC_ROW, USER
 
 # Rows of one run that one task handles at most when a run is split.
 RUN_SLICE = 1_000_000
@@ -94,33 +94,25 @@ def click_gaps(runs: DataFrame, slice_rows: int = RUN_SLICE) -> DataFrame:
                       (-F.col("gap")).cast("bigint").alias("signed_gap"))
 
 
-def number_clicks(valid: DataFrame, slice_rows: int = RUN_SLICE) -> DataFrame:
-    """Number each user's valid clicks 1..n by epoch: adds ``seq`` and ``n_user``.
+def number_clicks(valid: DataFrame) -> DataFrame:
+    """Number each user's valid clicks 1..n by epoch: adds ``seq`` and ``n_user``, sorted by user and ``seq``.
 
-    Clicks of one second are ordered by their row identity.  A run longer
-    than ``slice_rows`` is salted into slices by a hash of the row identity;
-    each slice gets its offset from a per-user scan over (epoch, slice)
-    counts, which is bounded by the user's distinct seconds plus slices.
+    ``valid`` is a log sorted by user and time and cut into ranges of bounded size, which ``RANGE`` numbers.  Clicks
+    of one second are ordered by their row identity.  Rows are dealt once, by user and range, and are
+    numbered within both.  Only users whose clicks lie in several ranges need the counts of the
+    other ranges: two such users at most begin or end in a range, so these counts are few.
     """
-    ident = F.xxhash64(SRC_FILE, SRC_ROW)
-    runs = valid.groupBy(USER, "epoch").agg(F.count(F.lit(1)).alias("_c"))
-    hot = runs.filter(F.col("_c") > slice_rows).select(
-        USER, "epoch", F.ceil(F.col("_c") / slice_rows).cast("bigint").alias("_salts"))
-    rows = valid.join(hot, [USER, "epoch"], "left").withColumn(
-        "_slice", F.pmod(ident, F.coalesce("_salts", F.lit(1).cast("bigint")))).drop("_salts")
-    parts = rows.groupBy(USER, "epoch", "_slice").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(USER).orderBy("epoch", "_slice")
-    parts = parts.select(
-        USER, "epoch", "_slice",
-        F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
-        F.sum("_n").over(Window.partitionBy(USER)).alias("n_user"),
-    )
-    within = Window.partitionBy(USER, "epoch", "_slice").orderBy(SRC_FILE, SRC_ROW)
-    return (
-        rows.join(parts, [USER, "epoch", "_slice"])
-        .withColumn("seq", F.col("_start") + F.row_number().over(within))
-        .drop("_slice", "_start")
-    )
+    ranges = (valid.agg(F.max(RANGE)).first()[0] or 0) + 1
+    user = Window.partitionBy(USER)
+    earlier = F.coalesce(F.sum("_n").over(user.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    cut = valid.groupBy(USER, RANGE).agg(F.count(F.lit(1)).alias("_n")).select(
+        USER, RANGE, earlier.alias("_earlier"), F.sum("_n").over(user).alias("_all"), F.count(F.lit(1)).over(user).alias("_ranges"))
+    part = Window.partitionBy(USER, RANGE)
+    within = part.orderBy("epoch", SRC_FILE, SRC_ROW)
+    rows = valid.repartitionByRange(ranges, USER, RANGE).withColumn("seq", F.row_number().over(within).cast("bigint")).withColumn(
+        "n_user", F.count(F.lit(1)).over(part))
+    return rows.join(F.broadcast(cut.filter("_ranges > 1").drop("_ranges")), [USER, RANGE], "left").withColumns({
+        "seq": F.col("seq") + F.coalesce("_earlier", F.lit(0)), "n_user": F.coalesce("_all", "n_user")}).drop("_earlier", "_all")
 
 
 def numbered(df: DataFrame, order: list, store: Callable[[DataFrame], DataFrame], out: str = "position") -> DataFrame:

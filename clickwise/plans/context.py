@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickwise.operators.clicks import DEFAULT_ZONE, parse_log, union_logs, valid_clicks
 from clickwise.operators.users import profile_users, user_labels
 from clickwise.session import work_path
-from clickwise.sources.tables import INPUT_TABLES, LOG_TABLES, SRC_FILE, SRC_ROW, USER, inputs_version, load_inputs
+from clickwise.sources.tables import INPUT_TABLES, LOG_TABLES, RANGE, SRC_FILE, SRC_ROW, USER, inputs_version, load_inputs
 from clickwise.sources.versions import newest, publish
 
 # Rows of the log that one task sorts: about 100 MB in memory.
@@ -43,7 +43,8 @@ class JobContext:
             order = (USER, "occ_tim", SRC_FILE, SRC_ROW)
             log = union_logs(self.inputs.log_train, self.inputs.log_test)
             ranges = math.ceil(log.count() / ROWS_PER_RANGE) or 1
-            return parse_log(log.repartitionByRange(ranges, *order), self.zone).sortWithinPartitions("is_valid", *order)
+            parsed = parse_log(log.repartitionByRange(ranges, *order), self.zone)
+            return parsed.sortWithinPartitions("is_valid", *order).withColumn(RANGE, F.spark_partition_id())
 
         log = self.stored("parsed_log", parse, LOG_TABLES, partition_by="is_valid")
         return log.withColumn("is_valid", F.col("is_valid").cast("boolean"))

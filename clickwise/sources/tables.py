@@ -38,6 +38,9 @@ ROSTER_SCHEMA = T.StructType([T.StructField("usrid", T.LongType()), T.StructFiel
 SRC_FILE = "src_file"
 SRC_ROW = "src_row"
 
+# Number of the range, in order, that a row of the stored log lies in.
+RANGE = "log_range"
+
 
 def attribute_columns(df: DataFrame) -> list[str]:
     """Profile attribute columns: every column except the user key, in table order."""

@@ -2,7 +2,9 @@
 
 import math
 
+from clickwise.operators.ordering import number_clicks
 from clickwise.plans import context
+from clickwise.sources.tables import RANGE
 
 
 def test_ranges_grow_with_the_log(spark, data_dir, tmp_path, monkeypatch):
@@ -21,3 +23,22 @@ def test_ranges_grow_with_the_log(spark, data_dir, tmp_path, monkeypatch):
 def test_stored_tables_are_packed_tightly(spark, data_dir):
     files = context.JobContext(spark, data_dir).parsed.inputFiles()
     assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_clicks_are_dealt_once_and_numbered_across_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(context, "ROWS_PER_RANGE", 20)
+    # Made-up clicks: user 2 has most of them, three in each second.
+    clicks = spark.range(300).selectExpr(
+        "if(id < 260, 2, id % 4) AS usrid", "'7-1-2' AS evt_lbl", "1 AS tch_typ",
+        "date_format(timestamp_seconds(1520000000 + id div 3), 'yyyy-MM-dd HH:mm:ss') AS occ_tim")
+    for name in context.INPUT_TABLES:
+        clicks.limit(300 if name == "log_train" else 0).write.parquet(f"{tmp_path}/{name}.parquet")
+    log = context.JobContext(spark, str(tmp_path)).valid
+    assert log.filter("usrid = 2").select(RANGE).distinct().count() > 5
+    numbered = number_clicks(log)
+    assert numbered._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 2
+    rows = numbered.toPandas()
+    for _, own in rows.groupby("usrid"):
+        own = own.sort_values("seq")
+        assert list(own.seq) == list(range(1, len(own) + 1)) and own.epoch.is_monotonic_increasing and set(own.n_user) == {len(own)}
+    assert len(rows) == 300
