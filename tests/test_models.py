@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clickwise.operators import learn
+from clickwise.operators import boosting, learn
 from clickwise.operators.splits import holdout_split
 from clickwise.plans.forecast import METRICS, forecast_rows
 
@@ -54,6 +54,25 @@ def test_training_fits_once_for_each_number_of_rounds(noisy, monkeypatch):
     assert best < len(losses) == fits[-1] and fits == sorted(set(fits))
 
 
+def test_fits_that_share_their_jobs_equal_single_ones_in_any_order_of_rows(noisy, monkeypatch):
+    rows = noisy.withColumn("fold", F.col("usrid") % 3)
+    fits = [learn.Fit("flag", F.col("fold") == fold) for fold in range(3)]
+    together = learn.fit_all_boosted(rows, fits, PARAMS)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 100)
+    for fit, (model, best, losses) in zip(fits, together):
+        alone, alone_best, alone_losses = learn.fit_all_boosted(rows.orderBy(F.desc("usrid")), [fit], PARAMS)[0]
+        assert alone_best == best and alone_losses == pytest.approx(losses, abs=1e-9)
+        assert alone.toDebugString.split("\n", 1)[1] == model.toDebugString.split("\n", 1)[1]
+
+
+def test_grown_model_has_the_losses_it_was_stopped_by(noisy):
+    held = noisy.filter("is_holdout")
+    for kind in ("classifier", "regressor"):
+        model, best, losses = learn.fit_boosted(noisy.filter("NOT is_holdout"), held, "flag", PARAMS, kind)
+        rows = held.select(F.col("flag").alias("label"), F.col("vec").alias("features"))
+        assert learn.validation_losses(model, rows, kind) == pytest.approx(losses[:best], abs=1e-6)
+
+
 def test_last_staged_margin_is_the_models_own(noisy):
     model = learn._estimator("classifier", PARAMS, "flag", 5).fit(noisy)
     rows = learn.staged_margins(model, noisy).select("usrid", "margins").join(
